@@ -1,0 +1,133 @@
+"""Structured Streaming versions of the enrichment and the summaries.
+
+Holdings arrive as files in a folder; the geocode cache is a static table
+read when the query starts.  Every query keeps its progress and aggregation
+state in a checkpoint folder, so a restart after a stop resumes where the
+last committed micro-batch ended, without losing or repeating input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from holdings_engine.functions.numeric import sum0
+from holdings_engine.functions.text import location_key
+from holdings_engine.operators import allocation, cities, geocoding
+from holdings_engine.operators.enrich import enrich_holdings
+from holdings_engine.operators.ordering import top_k
+
+
+def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream, oldest first."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+
+
+def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
+    if until_done:
+        query.awaitTermination()
+    return query
+
+
+def _trigger(writer, until_done: bool):
+    return writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="10 seconds")
+
+
+def append_enriched(stream: DataFrame, locations: DataFrame, sink: str, checkpoint: str,
+                    until_done: bool = True) -> StreamingQuery:
+    """Enrich each arriving holding against the static cache and append it to ``sink``.
+
+    A stream-static left join needs no state; the Parquet file sink commits
+    each micro-batch once through its metadata log.
+    """
+    writer = enrich_holdings(stream, locations).writeStream.format("parquet").outputMode("append")
+    writer = writer.option("checkpointLocation", checkpoint).option("path", sink)
+    return _run(_trigger(writer, until_done).start(), until_done)
+
+
+def maintain_result(aggregated: DataFrame, result: str, checkpoint: str,
+                    finish: Callable[[DataFrame], DataFrame] | None = None,
+                    until_done: bool = True) -> StreamingQuery:
+    """Keep ``result`` equal to the current value of a streaming aggregation.
+
+    The aggregation's state lives in the checkpoint; after each micro-batch
+    the complete result (optionally reshaped by ``finish``) replaces the
+    stored table.  A re-run batch rewrites the same content.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table = finish(batch) if finish else batch
+        table.coalesce(1).write.mode("overwrite").parquet(result)
+
+    writer = aggregated.writeStream.outputMode("complete").foreachBatch(store)
+    writer = writer.option("checkpointLocation", checkpoint)
+    return _run(_trigger(writer, until_done).start(), until_done)
+
+
+def sector_summary_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
+    return allocation.sector_summary(enrich_holdings(stream, locations))
+
+
+def country_summary_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
+    return allocation.country_summary(enrich_holdings(stream, locations))
+
+
+def city_marketcap_stream(stream: DataFrame) -> DataFrame:
+    return cities.city_marketcap(stream)
+
+
+def top_cities_from_totals(totals: DataFrame, n: int = cities.TOP_N) -> DataFrame:
+    """The top cities from current per-city totals, as ``top_cities`` ranks them."""
+    ranked = top_k(totals, cities.city_order(), n)
+    return ranked.withColumn("full_location", location_key(F.col("City"), F.col("State"), F.col("Country")))
+
+
+def headline_values_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
+    """Distinct symbols, sectors and countries plus the weight total, as streaming state.
+
+    Exact distinct counts are not available on streams, so each distinct
+    value is kept as its own group in the aggregation state (one entry per
+    value, not per row) next to a single group holding the weight sum.
+    """
+    enriched = enrich_holdings(stream, locations)
+    entries = F.array(
+        F.struct(F.lit("symbol").alias("kind"), F.col("Symbol").alias("value"), F.lit(None).cast("double").alias("w")),
+        F.struct(F.lit("sector").alias("kind"), F.col("Sector").alias("value"), F.lit(None).cast("double").alias("w")),
+        F.struct(F.lit("country").alias("kind"), F.col("Country").alias("value"), F.lit(None).cast("double").alias("w")),
+        F.struct(F.lit("weight").alias("kind"), F.lit("").alias("value"), F.col("Weight").alias("w")),
+    )
+    exploded = enriched.select(F.inline(entries)).where(F.col("value").isNotNull())
+    return exploded.groupBy("kind", "value").agg(F.sum("w").alias("w"))
+
+
+def headline_from_values(values: DataFrame) -> DataFrame:
+    """The headline row from the distinct-value state of ``headline_values_stream``."""
+    return values.agg(
+        F.count_if(F.col("kind") == "symbol").cast("bigint").alias("total_companies"),
+        F.count_if(F.col("kind") == "sector").cast("bigint").alias("total_sectors"),
+        F.count_if(F.col("kind") == "country").cast("bigint").alias("total_countries"),
+        sum0(F.when(F.col("kind") == "weight", F.col("w"))).alias("total_weight"),
+    )
+
+
+def new_places_from_replies(replies: DataFrame, locations: DataFrame) -> DataFrame:
+    """Coordinates from good replies for keys the cache does not hold.
+
+    A reply counts when its status is present and below 400 and its body
+    has first-result coordinates.  Late answers are used like any other:
+    the query keeps no time-based state, so nothing is dropped as late.
+    """
+    good = replies.where(F.col("http_status").isNotNull() & (F.col("http_status") < 400))
+    parsed = geocoding.parse_replies(good)
+    return parsed.join(locations.select("full_location").distinct(), "full_location", "left_anti")
+
+
+def append_rows(stream: DataFrame, sink: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
+    """Append a stateless stream to a Parquet sink with exactly-once commits."""
+    writer = stream.writeStream.format("parquet").outputMode("append")
+    writer = writer.option("checkpointLocation", checkpoint).option("path", sink)
+    return _run(_trigger(writer, until_done).start(), until_done)
