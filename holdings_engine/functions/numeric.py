@@ -17,9 +17,11 @@ from pyspark.sql.types import NumericType, StringType
 from holdings_engine import MEASURES
 
 # Outer white space is ASCII only: tab, line feed, vertical tab, form feed,
-# carriage return and space.  The same pattern works in Spark (Java) and RE2.
+# carriage return and space.  The same pattern works in Spark (Java) and RE2;
+# `\z` anchors at the very end, where Java's `$` would also match before a
+# final line break.
 NUMBER_PATTERN = (
-    r"^[\t\n\x0B\f\r ]*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))[\t\n\x0B\f\r ]*$"
+    r"^[\t\n\x0B\f\r ]*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))[\t\n\x0B\f\r ]*\z"
 )
 
 
