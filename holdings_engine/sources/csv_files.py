@@ -47,6 +47,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On reading, a bare empty field is reported as this text and then read as
+# null, while a quoted empty field stays empty text.  It is a control
+# character that the writer never leaves bare.
+NULL_FIELD = "\u0000"
+
+
 def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV written by ``write_csv`` back with its stored schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a CSV written by ``write_csv`` back with its stored schema.
+
+    Null (a bare empty field) and empty text (``""``) stay apart.
+    """
+    return spark.read.options(**CSV_OPTIONS).option("nullValue", NULL_FIELD).schema(schema).csv(path)
