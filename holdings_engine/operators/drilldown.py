@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdings_engine.functions.labels import with_fixed2, with_percent2, with_scientific2
+from holdings_engine.functions.labels import with_labels
 from holdings_engine.functions.numeric import to_number
 from holdings_engine.functions.text import hq_label, name_label, sector_label, summary_text
 from holdings_engine.operators.ordering import ascending, with_position
@@ -73,14 +73,15 @@ def with_card_labels(rows: DataFrame) -> DataFrame:
             "summary": summary_text(_optional(rows, "Longbusinesssummary")),
         }
     )
-    labelled = with_fixed2(labelled, "weight_label", F.col("Weight"))
+    labels = {"weight_label": ("fixed2", F.col("Weight"))}
     if "MarketcapBillions" in rows.columns:
-        labelled = with_fixed2(labelled, "marketcap_label", F.col("MarketcapBillions"))
+        labels["marketcap_label"] = ("fixed2", F.col("MarketcapBillions"))
     else:
-        labelled = with_scientific2(labelled, "marketcap_label", F.col("Marketcap"))
+        labels["marketcap_label"] = ("scientific2", F.col("Marketcap"))
     if "Revenuegrowth" in rows.columns:
-        labelled = with_percent2(labelled, "growth_label", F.col("Revenuegrowth"))
-    else:
+        labels["growth_label"] = ("percent2", F.col("Revenuegrowth"))
+    labelled = with_labels(labelled, labels)
+    if "Revenuegrowth" not in rows.columns:
         labelled = labelled.withColumn("growth_label", F.lit(None).cast("string"))
     return labelled
 
@@ -127,10 +128,15 @@ def number_labels(holdings: DataFrame) -> DataFrame:
         to_number(holdings, "Marketcap").alias("Marketcap"),
         to_number(holdings, "Revenuegrowth").alias("Revenuegrowth"),
     )
-    labelled = with_fixed2(numbers, "weight_label", F.col("Weight"))
-    labelled = with_fixed2(labelled, "marketcap_bil_label", F.col("Marketcap") / 1e9)
-    labelled = with_scientific2(labelled, "marketcap_sci_label", F.col("Marketcap"))
-    labelled = with_percent2(labelled, "growth_label", F.col("Revenuegrowth"))
+    labelled = with_labels(
+        numbers,
+        {
+            "weight_label": ("fixed2", F.col("Weight")),
+            "marketcap_bil_label": ("fixed2", F.col("Marketcap") / 1e9),
+            "marketcap_sci_label": ("scientific2", F.col("Marketcap")),
+            "growth_label": ("percent2", F.col("Revenuegrowth")),
+        },
+    )
     return labelled.select("row_id", "weight_label", "marketcap_bil_label", "marketcap_sci_label", "growth_label")
 
 

@@ -17,6 +17,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # HotSpot leaves methods over 8000 bytes of bytecode interpreted.  A fused
+    # stage that large (several number labels side by side) then runs about
+    # four times slower than per-operator generated code, so Spark is told to
+    # fall back for such a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -1,21 +1,16 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from holdings_engine.session import checkpoint_dir, work_dir
+from holdings_engine.session import build_session, checkpoint_dir, work_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("holdings-engine-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
+    session = build_session(
+        "local[*]",
+        "holdings-engine-tests",
+        **{"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
     checkpoint_dir(session)

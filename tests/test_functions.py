@@ -53,7 +53,9 @@ def _python_labels(x):
 def test_labels_match_python_formatting(spark):
     random.seed(7)
     values = [0.125, 2.675, -0.001, 1125000000.0, 1e23, 2.0**60, 9.996, 999.5, 0.995, -0.0, 0.0,
-              float("inf"), float("-inf"), None, 8.5e15, 1e-300, 12345.5, 1015.0]
+              float("inf"), float("-inf"), None, 8.5e15, 1e-300, 12345.5, 1015.0, float("nan"),
+              2.0**63, 2.0**63 - 1024, 2.0**64 - 2048, 2.0**100 + 2.0**48, 2.0**108 + 2.0**60, 1e32,
+              999.9999, 1234500.0, 1235500.0, 1234500.5]
     for _ in range(3000):
         kind = random.randrange(3)
         if kind == 0:
