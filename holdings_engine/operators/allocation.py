@@ -96,12 +96,14 @@ def rank_sectors(summary: DataFrame, metric: str = "total_weight", ascending_ord
     if metric not in SECTOR_RANK_METRICS:
         raise ValueError(f"unknown sector metric {metric!r}; choose one of {SECTOR_RANK_METRICS}")
     first = ascending(metric) if ascending_order else descending(metric)
-    return with_position(summary, [first, ascending("Sector")])
+    # One row per sector: a few dozen at most, numbered in one task.
+    return with_position(summary, [first, ascending("Sector")], small=True)
 
 
 def rank_countries(summary: DataFrame) -> DataFrame:
     """Countries by total weight, largest first, ties by country name."""
-    return with_position(summary, [descending("total_weight"), ascending("Country")])
+    # One row per country: a few hundred at most, numbered in one task.
+    return with_position(summary, [descending("total_weight"), ascending("Country")], small=True)
 
 
 def geocode_coverage(enriched: DataFrame) -> DataFrame:

@@ -43,6 +43,12 @@ def facet_values(df: DataFrame, column: str, **choices: str | None) -> DataFrame
     return with_position(values, [ascending(column)])
 
 
+def first_value(df: DataFrame, column: str, **choices: str | None) -> str | None:
+    """The smallest non-null value of ``column`` after the choices (position 1 of
+    ``facet_values``), from a partial ``min`` aggregate; one scalar to the caller."""
+    return filter_choices(df, **choices).agg(F.min(column).alias("first")).first()["first"]
+
+
 def busiest_value(df: DataFrame, column: str, **choices: str | None) -> str | None:
     """The non-null value of ``column`` on most rows, ties to the smaller text.
 

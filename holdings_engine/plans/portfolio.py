@@ -155,8 +155,7 @@ def company_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The card of the first symbol in the default country and sector."""
     enriched = enriched_rows(spark, folder)
     country, sector = default_drilldown(enriched)
-    first = drilldown.facet_values(enriched, "Symbol", Country=country, Sector=sector).where("position = 1").collect()
-    symbol = first[0]["Symbol"] if first else None
+    symbol = drilldown.first_value(enriched, "Symbol", Country=country, Sector=sector)
     return drilldown.company_profile(enriched, country, sector, symbol)
 
 
