@@ -61,7 +61,7 @@ def maintain_result(aggregated: DataFrame, result: str, checkpoint: str,
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table = finish(batch) if finish else batch
-        table.coalesce(1).write.mode("overwrite").parquet(result)
+        table.write.mode("overwrite").parquet(result)
 
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(store)
     writer = writer.option("checkpointLocation", checkpoint)

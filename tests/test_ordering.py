@@ -43,3 +43,11 @@ def test_small_form_and_top_k_agree(spark):
     top = top_k(df, order, 10).orderBy("position").collect()
     assert [tuple(r) for r in top] == _python_positions(rows)[:10]
     assert wide.where(F.col("position") <= 10).count() == 10
+
+
+def test_positions_survive_coalescing_into_one_task(spark):
+    rows = [(i % 17, f"n{i:04d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "v int, name string").repartition(9)
+    order = [descending("v"), ascending("name")]
+    assert sorted(with_position(df, order).coalesce(1).collect()) == sorted(with_position(df, order).collect())
+    assert sorted(tuple(r) for r in with_position(df, order).coalesce(1).collect()) == _python_positions(rows)
