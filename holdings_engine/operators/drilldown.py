@@ -37,10 +37,15 @@ def filter_choices(df: DataFrame, **choices: str | None) -> DataFrame:
     return df
 
 
+# Columns with few distinct values (a few hundred at most), whose pick lists
+# are numbered in one task; any other column is numbered across ranges.
+FEW_VALUES = ("Sector", "Country")
+
+
 def facet_values(df: DataFrame, column: str, **choices: str | None) -> DataFrame:
     """Sorted distinct non-null values of ``column`` after the choices, with positions."""
     values = filter_choices(df, **choices).where(F.col(column).isNotNull()).select(column).distinct()
-    return with_position(values, [ascending(column)])
+    return with_position(values, [ascending(column)], small=column in FEW_VALUES)
 
 
 def first_value(df: DataFrame, column: str, **choices: str | None) -> str | None:

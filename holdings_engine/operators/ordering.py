@@ -22,12 +22,13 @@ def descending(name: str) -> Column:
     return F.col(name).desc_nulls_last()
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position", small: bool = False) -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", small: bool = False,
+                  partitions: int | None = None) -> DataFrame:
     """Prepend ``name`` = 1..n in ``order`` (which must be a total order).
 
-    The rows are range-partitioned on the order into
-    ``spark.sql.shuffle.partitions`` ranges (Spark samples the keys for the
-    boundaries) and sorted within each partition, so every task numbers its
+    The rows are range-partitioned on the order into ``partitions`` ranges
+    (by default ``spark.sql.shuffle.partitions``; Spark samples the keys for
+    the boundaries) and sorted within each partition, so every task numbers its
     own slice.  Each partition then adds the row counts of the partitions
     before it, taken from a table with one row per partition, which is the
     only thing broadcast.  No task ever holds more than its range.
@@ -41,7 +42,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", sm
         return df.select(position, *df.columns)
     # An explicit count keeps adaptive execution from coalescing or splitting
     # the ranges, so both reads of the shuffle see the same partitions.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)

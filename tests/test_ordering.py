@@ -51,3 +51,10 @@ def test_positions_survive_coalescing_into_one_task(spark):
     order = [descending("v"), ascending("name")]
     assert sorted(with_position(df, order).coalesce(1).collect()) == sorted(with_position(df, order).collect())
     assert sorted(tuple(r) for r in with_position(df, order).coalesce(1).collect()) == _python_positions(rows)
+
+
+def test_positions_with_few_ranges_equal_many(spark):
+    rows = [(i % 11, f"n{i:04d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "v int, name string")
+    order = [descending("v"), ascending("name")]
+    assert sorted(with_position(df, order, partitions=2).collect()) == sorted(with_position(df, order, partitions=29).collect())
