@@ -105,6 +105,8 @@ def join_replies(misses: DataFrame, replies: DataFrame) -> DataFrame:
 
     A miss without a reply is a failure.  Replies are first cut down to the
     missed keys by a broadcast semi join, so only those few are parsed.
+    The reply table holds one reply per place, so what is broadcast back is
+    at most one row per miss, and misses are at most the top-k size.
     """
     keys = misses.select(F.col("lookup_key").alias("full_location")).distinct()
     answered = replies.join(F.broadcast(keys), "full_location", "left_semi")
