@@ -259,8 +259,10 @@ def recorded_resolver(replies: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """
 
     def resolve(keys: DataFrame) -> DataFrame:
+        # No broadcast hint: a caller may pass every missing key of all holdings,
+        # so Spark broadcasts the keys only when their measured size allows.
         return replies.select("full_location", "http_status", "body").join(
-            F.broadcast(keys.select("full_location").distinct()), "full_location", "left_semi"
+            keys.select("full_location").distinct(), "full_location", "left_semi"
         )
 
     return resolve
