@@ -25,14 +25,19 @@ ENRICHED, SECTOR_SUMMARY, COUNTRY_SUMMARY = "enriched", "sector_summary", "count
 
 
 def ingest_holdings_export(spark: SparkSession, export_path: str, snapshot_path: str,
-                           missing_tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+                           missing_tokens: tuple[str, ...] = MISSING_TOKENS, multiline: bool = True) -> DataFrame:
     """Read a headered holdings CSV with any columns and store a raw Parquet snapshot.
 
     Values stay text, with missing tokens as null.  ``row_id`` is taken from
     the export when present, else numbered in file order (which follows the
     file within one export file).  The snapshot is returned as read back.
+
+    Quoted fields may hold line breaks, so by default each CSV file is read
+    whole by one task; a large export should therefore come as many files.
+    ``multiline=False`` lets Spark split files into byte ranges when no
+    field holds a line break.
     """
-    rows = read_csv_text(spark, export_path, missing_tokens)
+    rows = read_csv_text(spark, export_path, missing_tokens, multiline)
     if "row_id" in rows.columns:
         rows = rows.withColumn("row_id", F.col("row_id").cast("bigint"))
     else:
@@ -42,9 +47,9 @@ def ingest_holdings_export(spark: SparkSession, export_path: str, snapshot_path:
 
 
 def extract_job(spark: SparkSession, export_path: str, snapshot_path: str, cache_path: str,
-                replies: DataFrame, budget: int = RUN_BUDGET) -> DataFrame:
+                replies: DataFrame, budget: int = RUN_BUDGET, multiline: bool = True) -> DataFrame:
     """Ingest the export, then fill the cache for its top cities; returns the whole cache."""
-    holdings = ingest_holdings_export(spark, export_path, snapshot_path)
+    holdings = ingest_holdings_export(spark, export_path, snapshot_path, multiline=multiline)
     return fill_location_cache(spark, holdings, cache_path, replies, budget)
 
 
