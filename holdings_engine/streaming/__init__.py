@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,32 +87,83 @@ def top_cities_from_totals(totals: DataFrame, n: int = cities.TOP_N) -> DataFram
     return ranked.withColumn("full_location", location_key(F.col("City"), F.col("State"), F.col("Country")))
 
 
-def headline_values_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
-    """Distinct symbols, sectors and countries plus the weight total, as streaming state.
+# The running headline as stored: the totals after each micro-batch.
+HEADLINE_SCHEMA = (
+    "batch_id bigint, total_companies bigint, total_sectors bigint, total_countries bigint, total_weight double"
+)
 
-    Exact distinct counts are not available on streams, so each distinct
-    value is kept as its own group in the aggregation state (one entry per
-    value, not per row) next to a single group holding the weight sum.
+
+def headline_increments_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
+    """What moves the headline: each symbol, sector and country the first time
+    the stream sees it, and every holding's weight.
+
+    Streaming de-duplication keeps one state entry per distinct value, so a
+    micro-batch passes on only the values that are new to the whole stream,
+    and the headline is updated from the batch alone.  The weights need no
+    state.
     """
     enriched = enrich_holdings(stream, locations)
-    entries = F.array(
-        F.struct(F.lit("symbol").alias("kind"), F.col("Symbol").alias("value"), F.lit(None).cast("double").alias("w")),
-        F.struct(F.lit("sector").alias("kind"), F.col("Sector").alias("value"), F.lit(None).cast("double").alias("w")),
-        F.struct(F.lit("country").alias("kind"), F.col("Country").alias("value"), F.lit(None).cast("double").alias("w")),
-        F.struct(F.lit("weight").alias("kind"), F.lit("").alias("value"), F.col("Weight").alias("w")),
+    values = F.array(
+        *[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in
+          (("symbol", "Symbol"), ("sector", "Sector"), ("country", "Country"))]
     )
-    exploded = enriched.select(F.inline(entries)).where(F.col("value").isNotNull())
-    return exploded.groupBy("kind", "value").agg(F.sum("w").alias("w"))
+    firsts = (
+        enriched.select(F.inline(values))
+        .where(F.col("value").isNotNull())
+        .dropDuplicates(["kind", "value"])
+        .select("kind", F.lit(None).cast("double").alias("w"))
+    )
+    weights = enriched.select(F.lit("weight").alias("kind"), F.col("Weight").alias("w"))
+    return firsts.unionByName(weights)
 
 
-def headline_from_values(values: DataFrame) -> DataFrame:
-    """The headline row from the distinct-value state of ``headline_values_stream``."""
-    return values.agg(
-        F.count_if(F.col("kind") == "symbol").cast("bigint").alias("total_companies"),
-        F.count_if(F.col("kind") == "sector").cast("bigint").alias("total_sectors"),
-        F.count_if(F.col("kind") == "country").cast("bigint").alias("total_countries"),
-        sum0(F.when(F.col("kind") == "weight", F.col("w"))).alias("total_weight"),
-    )
+def _last_headline(spark: SparkSession, result: str):
+    try:
+        stored = spark.read.parquet(result)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return stored.orderBy(F.col("batch_id").desc()).limit(1).first()
+
+
+def maintain_headline(increments: DataFrame, result: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
+    """Keep the running headline in ``result``, one row per micro-batch.
+
+    Each batch adds its new values and its weights to the totals stored by
+    the batch before, and appends the new totals under its batch id.  A
+    batch replayed after a failure finds its row already stored and adds
+    nothing; nothing stored is ever rewritten.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = _last_headline(spark, result)
+        if previous is not None and previous["batch_id"] >= batch_id:
+            return
+        step = batch.agg(
+            *[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("symbol", "sector", "country")],
+            sum0("w").alias("weight"),
+        ).first()
+        base = previous or {"total_companies": 0, "total_sectors": 0, "total_countries": 0, "total_weight": 0.0}
+        totals = (
+            batch_id,
+            base["total_companies"] + step["symbol"],
+            base["total_sectors"] + step["sector"],
+            base["total_countries"] + step["country"],
+            base["total_weight"] + step["weight"],
+        )
+        spark.createDataFrame([totals], HEADLINE_SCHEMA).write.mode("append").parquet(result)
+
+    writer = increments.writeStream.outputMode("append").foreachBatch(store)
+    writer = writer.option("checkpointLocation", checkpoint)
+    return _run(_trigger(writer, until_done).start(), until_done)
+
+
+def running_headline(spark: SparkSession, result: str) -> DataFrame:
+    """The latest totals stored by ``maintain_headline``."""
+    stored = spark.read.parquet(result)
+    return stored.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")
 
 
 def new_places_from_replies(replies: DataFrame, locations: DataFrame) -> DataFrame:
