@@ -19,8 +19,10 @@ assembled from exact integer arithmetic:
 Every intermediate is a SQL expression parsed once on the JVM, and labels are
 added by ``with_labels``, which computes stage k of every label in one
 ``withColumns``.  Catalyst keeps such projections apart when an intermediate
-is used more than once, so the generated code stays small enough for the JIT
-and everything runs in whole-stage codegen.
+is used more than once, so no expression is generated twice.  One label's
+fused code fits within what HotSpot compiles; several side by side may not,
+which is why the recommended session settings let Spark fall back to
+per-operator code for such a stage (``spark.sql.codegen.hugeMethodLimit``).
 """
 
 from __future__ import annotations
