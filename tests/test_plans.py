@@ -37,3 +37,14 @@ def test_no_python_in_the_batch_queries(spark):
 def test_per_sector_top_cities_limit_before_the_shuffle(spark):
     plan = plan_text(portfolio.city_exposure_all_sectors(spark, tables_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def test_symbol_pick_list_is_numbered_across_ranges(spark):
+    df = portfolio.facet_symbols(spark, tables_dir("sf0.01"))
+    df.collect()
+    plan = plan_text(df).split("== Initial Plan ==")[0]
+    assert "rangepartitioning(Symbol" in plan and "REPARTITION_BY_NUM" in plan
+    # The only single-partition exchange carries the per-range counts, one row per range.
+    single = [line for line in plan.splitlines() if "SinglePartition" in line]
+    assert len(single) == 1
+    assert "__part" in plan.split("SinglePartition")[1].splitlines()[1]
