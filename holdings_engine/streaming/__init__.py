@@ -23,9 +23,17 @@ from holdings_engine.operators.enrich import enrich_holdings
 from holdings_engine.operators.ordering import top_k
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream, oldest first.
+
+    By default a micro-batch takes every file that has arrived since the
+    last one; ``files_per_trigger`` caps that number, for example to bound
+    the size of a batch after a long stop.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:

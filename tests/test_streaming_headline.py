@@ -38,7 +38,7 @@ def test_running_headline_survives_a_restart(spark, scratch):
     for first, last in ((0, 2), (2, 4)):
         for rows in ROUNDS[first:last]:
             spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        stream = streaming.file_stream(spark, source, schema)
+        stream = streaming.file_stream(spark, source, schema, files_per_trigger=1)
         streaming.maintain_headline(streaming.headline_increments_stream(stream, locations), result, checkpoint)
 
     got = streaming.running_headline(spark, result).first()
