@@ -9,7 +9,7 @@ company counts count non-null symbols with repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdings_engine.functions.numeric import sum0
@@ -47,18 +47,24 @@ def headline_metrics(enriched: DataFrame) -> DataFrame:
     )
 
 
-def headline_metrics_approx(enriched: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """As ``headline_metrics`` with HyperLogLog++ distinct counts.
+def headline_metrics_approx(enriched: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """As ``headline_metrics`` with HyperLogLog sketch estimates of the distinct counts.
 
-    One pass with fixed-size sketches instead of an exact distinct count,
-    which would have to shuffle every distinct value.  With ``relative_sd``
-    of 1% an estimate is within 5% of the exact count far beyond three
-    standard errors; the weight stays exact.
+    One pass with fixed-size, mergeable sketches (2^``lg_config_k`` buckets)
+    instead of an exact distinct count, which has to shuffle every distinct
+    value.  With the default of 14 the relative standard error is about
+    0.8%, so an estimate lies within 5% of the exact count far beyond three
+    standard errors; the weight stays exact.  The sketch aggregate keeps a
+    fixed-size object buffer per task, so it also avoids the per-row cost of
+    the older ``approx_count_distinct``, which runs without generated code.
     """
+    def estimate(column: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)), F.lit(0).cast("bigint"))
+
     return enriched.agg(
-        F.approx_count_distinct("Symbol", relative_sd).alias("total_companies"),
-        F.approx_count_distinct("Sector", relative_sd).alias("total_sectors"),
-        F.approx_count_distinct("Country", relative_sd).alias("total_countries"),
+        estimate("Symbol").alias("total_companies"),
+        estimate("Sector").alias("total_sectors"),
+        estimate("Country").alias("total_countries"),
         sum0("Weight").alias("total_weight"),
     )
 

@@ -202,3 +202,17 @@ def test_resolver_failures_are_free(spark):
     out = {r.full_location: (r.http_status, r.body) for r in geocoding.resolve_keys(keys, resolver, 2).collect()}
     assert out["boom"] == (None, None)
     assert out["ok"][0] == 200
+
+
+def test_approximate_headline_is_exact_on_small_inputs_and_close_on_large(spark):
+    schema = "Symbol string, Sector string, Country string, Weight double"
+    for rows in ([], [(None, None, None, None)], [("A", "x", None, 1.0), ("A", None, None, 2.0), ("B", "y", "N", None)]):
+        df = spark.createDataFrame(rows, schema)
+        assert allocation.headline_metrics_approx(df).first() == allocation.headline_metrics(df).first()
+    many = spark.range(200_000).selectExpr(
+        "concat('S', id % 150000) AS Symbol", "concat('X', id % 37) AS Sector", "CAST(NULL AS STRING) AS Country",
+        "CAST(id % 7 AS DOUBLE) AS Weight",
+    )
+    approx, exact = allocation.headline_metrics_approx(many).first(), allocation.headline_metrics(many).first()
+    assert abs(approx.total_companies - exact.total_companies) <= 0.05 * exact.total_companies
+    assert (approx.total_sectors, approx.total_countries, approx.total_weight) == (37, 0, exact.total_weight)
