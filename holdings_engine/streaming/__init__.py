@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -95,20 +94,13 @@ def top_cities_from_totals(totals: DataFrame, n: int = cities.TOP_N) -> DataFram
     return ranked.withColumn("full_location", location_key(F.col("City"), F.col("State"), F.col("Country")))
 
 
-# The running headline as stored: the totals after each micro-batch.
-HEADLINE_SCHEMA = (
-    "batch_id bigint, total_companies bigint, total_sectors bigint, total_countries bigint, total_weight double"
-)
-
-
 def headline_increments_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
     """What moves the headline: each symbol, sector and country the first time
     the stream sees it, and every holding's weight.
 
     Streaming de-duplication keeps one state entry per distinct value, so a
-    micro-batch passes on only the values that are new to the whole stream,
-    and the headline is updated from the batch alone.  The weights need no
-    state.
+    micro-batch passes on only the values that are new to the whole stream.
+    The weights need no state.
     """
     enriched = enrich_holdings(stream, locations)
     values = F.array(
@@ -125,53 +117,20 @@ def headline_increments_stream(stream: DataFrame, locations: DataFrame) -> DataF
     return firsts.unionByName(weights)
 
 
-def _last_headline(spark: SparkSession, result: str):
-    try:
-        stored = spark.read.parquet(result)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return stored.orderBy(F.col("batch_id").desc()).limit(1).first()
-
+def headline_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
+    """The headline of every holding the stream has delivered, as one streaming row.
 
-def maintain_headline(increments: DataFrame, result: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
-    """Keep the running headline in ``result``, one row per micro-batch.
-
-    Each batch adds its new values and its weights to the totals stored by
-    the batch before, and appends the new totals under its batch id.  A
-    batch replayed after a failure finds its row already stored and adds
-    nothing; nothing stored is ever rewritten.
+    A single-group aggregation over ``headline_increments_stream``: its state
+    is one row of running counts and the weight total, updated from each
+    micro-batch's new values alone, and kept exactly once by the checkpoint.
     """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = _last_headline(spark, result)
-        if previous is not None and previous["batch_id"] >= batch_id:
-            return
-        step = batch.agg(
-            *[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("symbol", "sector", "country")],
-            sum0("w").alias("weight"),
-        ).first()
-        base = previous or {"total_companies": 0, "total_sectors": 0, "total_countries": 0, "total_weight": 0.0}
-        totals = (
-            batch_id,
-            base["total_companies"] + step["symbol"],
-            base["total_sectors"] + step["sector"],
-            base["total_countries"] + step["country"],
-            base["total_weight"] + step["weight"],
-        )
-        spark.createDataFrame([totals], HEADLINE_SCHEMA).write.mode("append").parquet(result)
-
-    writer = increments.writeStream.outputMode("append").foreachBatch(store)
-    writer = writer.option("checkpointLocation", checkpoint)
-    return _run(_trigger(writer, until_done).start(), until_done)
-
-
-def running_headline(spark: SparkSession, result: str) -> DataFrame:
-    """The latest totals stored by ``maintain_headline``."""
-    stored = spark.read.parquet(result)
-    return stored.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")
+    increments = headline_increments_stream(stream, locations)
+    return increments.agg(
+        F.count_if(F.col("kind") == "symbol").alias("total_companies"),
+        F.count_if(F.col("kind") == "sector").alias("total_sectors"),
+        F.count_if(F.col("kind") == "country").alias("total_countries"),
+        sum0("w").alias("total_weight"),
+    )
 
 
 def new_places_from_replies(replies: DataFrame, locations: DataFrame) -> DataFrame:

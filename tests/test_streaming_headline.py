@@ -39,11 +39,11 @@ def test_running_headline_survives_a_restart(spark, scratch):
         for rows in ROUNDS[first:last]:
             spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
         stream = streaming.file_stream(spark, source, schema, files_per_trigger=1)
-        streaming.maintain_headline(streaming.headline_increments_stream(stream, locations), result, checkpoint)
+        streaming.maintain_result(streaming.headline_stream(stream, locations), result, checkpoint)
 
-    got = streaming.running_headline(spark, result).first()
+    got = spark.read.parquet(result).first()
     everything = spark.createDataFrame([r for rows in ROUNDS for r in rows], SCHEMA)
     want = headline_metrics(enrich_holdings(everything, locations)).first()
     assert got[:3] == want[:3] == (5, 3, 3)
     assert math.isclose(got["total_weight"], want["total_weight"]) and want["total_weight"] == 7.0
-    assert spark.read.parquet(result).select("batch_id").distinct().count() == 4
+    assert spark.read.parquet(result).count() == 1
