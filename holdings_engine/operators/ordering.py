@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdings_engine.session import checkpoint_dir
+
 # monotonically_increasing_id puts the partition index above bit 33 and the
 # row's place within its partition below.
 _ROW_BITS = 33
@@ -54,6 +56,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", sm
             }
         )
     )
+    # Both reads below must see one run of the range shuffle: Spark samples
+    # the boundaries afresh for each run.  Exchange reuse (on by default)
+    # gives that; without it the tagged rows are written once and read back.
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        checkpoint_dir(df.sparkSession)
+        tagged = tagged.checkpoint()
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("__part")

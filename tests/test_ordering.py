@@ -58,3 +58,15 @@ def test_positions_with_few_ranges_equal_many(spark):
     df = spark.createDataFrame(rows, "v int, name string")
     order = [descending("v"), ascending("name")]
     assert sorted(with_position(df, order, partitions=2).collect()) == sorted(with_position(df, order, partitions=29).collect())
+
+
+def test_positions_without_exchange_reuse(spark):
+    rows = [(i % 13, f"n{i:04d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "v int, name string").repartition(7)
+    order = [descending("v"), ascending("name")]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted(tuple(r) for r in with_position(df, order).collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert got == _python_positions(rows)
