@@ -20,20 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     )
-    while True:
+    moved = True
+    while moved:
         # Every node's smaller neighbours are tied to the smallest of them.
-        low = stored(edges.groupBy("hi").agg(F.min("lo").alias("root"), F.count("*").alias("n")))
-        many = edges.join(low.where("n > 1").select("hi", "root"), "hi").where("lo > root")
-        tied = low.select("hi", F.col("root").alias("lo")).unionByName(
-            many.select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+        low = edges.groupBy("hi").agg(F.min("lo").alias("root"))
+        tied = edges.join(low, "hi").select(
+            F.explode(
+                F.array(F.struct("hi", F.col("root").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("root").alias("lo")))
+            ).alias("e")
         )
+        tied = tied.select("e.hi", "e.lo").where("hi > lo").distinct()
         # A target that has a smaller target itself is replaced by it.
         targets = low.select(F.col("hi").alias("lo"), "root")
-        nearer = tied.join(targets, "lo", "left").select(
-            "hi", F.coalesce("root", "lo").alias("lo"), F.col("root").isNotNull().alias("moved")
-        )
-        edges = stored(nearer.groupBy("hi", "lo").agg(F.max("moved").alias("moved")))
-        if edges.where("moved").isEmpty() and low.where("n > 1").isEmpty():
-            break
+        nearer = tied.join(targets, "lo", "left").select("hi", F.coalesce("root", "lo").alias("lo")).distinct()
+        before, edges = edges, stored(nearer)
+        # Done when every node has one target and nothing changed.
+        state = edges.agg(F.count("*").alias("n"), F.countDistinct("hi").alias("nodes")).first()
+        moved = state["n"] > state["nodes"] or not edges.join(before, ["hi", "lo"], "left_anti").isEmpty()
     found = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component_id"))
     return found.unionByName(edges.select(F.col("lo").alias("id"), F.col("lo").alias("component_id")).distinct())

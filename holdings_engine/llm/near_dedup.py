@@ -18,8 +18,8 @@ from holdings_engine.llm.tables import stored, texts
 # Minwise hashes per document.
 COORDINATES = 64
 FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
-# Levels branched before nodes are first counted, and at most.
-FIRST_LEVELS, LEVELS = 3, 14
+# Levels branched before nodes are counted, each time, and at most.
+STEP, LEVELS = 3, 15
 # A node is compared exhaustively when that takes at most so many comparisons per member.
 COMPARISONS = 16
 
@@ -157,7 +157,7 @@ def near_duplicates(
     named = sketched.where("n_shingles > 0 and doc_id is not null")
     sets = stored(named.groupBy("set_hash", "sketch").agg(F.min("doc_id").alias("id")))
 
-    rows = grown(sets.select("id", "sketch"), similarity, FIRST_LEVELS, trees)
+    rows = grown(sets.select("id", "sketch"), similarity, STEP, trees)
     shared = rows.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = stored(rows.join(shared, "node"))
     stars = members.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
@@ -166,7 +166,7 @@ def near_duplicates(
     classes = stored(connected_components(links))
     open_ = members.where("n > 2").select("node", "id").distinct()
     pairs = []
-    for level in range(FIRST_LEVELS, LEVELS + 1):
+    for level in range(STEP, LEVELS + 1, STEP):
         labelled = stored(
             open_.join(classes, "id", "left").select("node", "id", F.coalesce("component_id", "id").alias("class"))
         )
@@ -185,7 +185,7 @@ def near_duplicates(
         if large.isEmpty():
             break
         rows = labelled.join(large, "node").select("node", "id").join(sets.select("id", "sketch"), "id")
-        open_ = grown(rows, similarity, 1).distinct()
+        open_ = grown(rows, similarity, STEP).distinct()
     more = confirmed(reduce(DataFrame.unionByName, pairs).distinct().join(stars, ["a", "b"], "left_anti"), sets, docs, size, similarity)
 
     found = connected_components(links.unionByName(more))
