@@ -50,7 +50,7 @@ def allowed_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends: np.ndarray, size:
     fine[doc_ends] = 0
     places = np.flatnonzero(fine < np.inf)
     places = places[places > 0]
-    step = max(1, size // 32)
+    step = max(1, size // 64)
     gaps = np.flatnonzero(np.diff(np.r_[0, places]) > step)
     if len(gaps):
         first = np.r_[0, places][gaps]
