@@ -22,7 +22,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 FILE = "word_bpe_49k.json"
 # Words a Python process remembers, and symbols whose trees are worked on together.
-REMEMBERED, TOGETHER = 200_000, 1 << 18
+REMEMBERED, TOGETHER = 400_000, 1 << 18
 NONE = np.int64(1) << 62
 
 
@@ -153,17 +153,17 @@ def encoded(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder:
 
     def encode(batches):
         model, known = merger(path), {}
-        known.update({i: np.array([i], np.int32) for i in model.special.values()})
+        known.update({i: np.array([i], np.int32).tobytes() for i in model.special.values()})
         fixed = dict(known)
         for batch in batches:
             for k in range(0, batch.num_rows, 200):
                 part = batch.slice(k, 200)
                 words = [split_words(t or "", model.special) for t in part.column("text").to_pylist()]
                 new = list({w for doc in words for w in doc if w not in known})
-                known.update(zip(new, model.merged([w.encode() for w in new])))
-                ids = [np.concatenate([known[w] for w in doc]) if doc else np.empty(0, np.int32) for doc in words]
-                offsets = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32))
-                lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+                known.update(zip(new, (ids.tobytes() for ids in model.merged([w.encode() for w in new]))))
+                ids = [b"".join([known[w] for w in doc]) for doc in words]
+                offsets = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32) // 4)
+                lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": lists})
                 if len(known) > REMEMBERED:
                     known = dict(fixed)
