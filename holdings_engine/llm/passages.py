@@ -8,7 +8,7 @@ anchor for about ``(length - gram) / 2`` positions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +111,7 @@ def gathered(batches: Iterator[pa.RecordBatch], names: list[str]) -> list[np.nda
     return [np.concatenate(x) for x in zip(*held)] if held else [np.empty(0, np.int64) for _ in names]
 
 
-def flushed(entries: Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+def flushed(entries: Iterable[tuple[np.ndarray, dict[str, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
     """Gathers (part, columns) entries and deals them out a few million at a time."""
     held: list[tuple[np.ndarray, dict[str, np.ndarray]]] = []
 
@@ -128,20 +128,25 @@ def flushed(entries: Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]) -> Iter
         yield out()
 
 
-def by_document(doc: np.ndarray, values: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row per document with its values as lists."""
-    if len(doc):
-        order = np.argsort(doc, kind="stable")
-        ids, first = np.unique(doc[order], return_index=True)
-        offsets = pa.array(np.r_[first, len(doc)].astype(np.int32))
-        lists = {k: pa.ListArray.from_arrays(offsets, pa.array(v[order])) for k, v in values.items()}
-        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids), **lists})
+def spots(parts: int, doc: np.ndarray, values: dict[str, np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Entries about documents, with the part that gathers each document."""
+    return (mixed(doc.view(np.uint64)) % np.uint64(parts)).astype(np.int32), {"doc": doc, **values}
 
 
-def collected(rows: DataFrame, *names: str) -> DataFrame:
-    """One row per document with all its lists joined; the lists of one document match each other."""
-    both = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*names)).alias("all"))
-    return both.select("doc_id", *(F.flatten(F.col("all")[k]).alias(k) for k in names))
+def by_document(entries: DataFrame, *names: str) -> DataFrame:
+    """One row per document with all its entries: ``doc_id`` and a list for every name; the lists match each other."""
+
+    def gather(batches):
+        doc, *values = gathered(batches, ["doc", *names])
+        if len(doc):
+            order = np.argsort(doc, kind="stable")
+            ids, first = np.unique(doc[order], return_index=True)
+            offsets = pa.array(np.r_[first, len(doc)].astype(np.int32))
+            lists = {k: pa.ListArray.from_arrays(offsets, pa.array(v[order])) for k, v in zip(names, values)}
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids), **lists})
+
+    schema = "doc_id long, " + ", ".join(f"{k} {dict(entries.dtypes)[k]}" for k in names)
+    return entries.repartitionById(shuffle_partitions(entries.sparkSession), F.col("part")).mapInArrow(gather, schema)
 
 
 def repeated_runs(docs: DataFrame, tokens: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], length: int, gram: int) -> DataFrame:
@@ -173,13 +178,14 @@ def repeated_runs(docs: DataFrame, tokens: Callable[[list[bytes]], tuple[np.ndar
         order = np.argsort(gram_)
         same = np.diff(gram_[order]) == 0
         again = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
-        yield from by_document(
-            doc[again], {"first": first[again], "last": first[again] + more[again].astype(np.int32), "gram": gram_[again]}
-        )
+        last = first[again] + more[again].astype(np.int32)
+        yield from flushed([spots(parts, doc[again], {"first": first[again], "last": last, "gram": gram_[again]})])
 
     sent = docs.mapInArrow(anchors, "part int, gram array<long>, doc array<long>, first array<int>, more array<short>")
-    found = sent.repartitionById(parts, F.col("part")).mapInArrow(repeated, "doc_id long, first array<int>, last array<int>, gram array<long>")
-    return collected(found, "first", "last", "gram")
+    found = sent.repartitionById(parts, F.col("part")).mapInArrow(
+        repeated, "part int, doc array<long>, first array<int>, last array<int>, gram array<long>"
+    )
+    return by_document(found, "first", "last", "gram")
 
 
 def spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:

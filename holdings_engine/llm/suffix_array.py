@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from holdings_engine.llm.passages import (
     by_document,
-    collected,
     covered,
     flushed,
     gathered,
     mixed,
     repeated_runs,
     rolling,
+    spots,
     spread,
 )
 from holdings_engine.llm.tables import shuffle_partitions, texts
@@ -23,6 +23,9 @@ from holdings_engine.llm.tables import shuffle_partitions, texts
 # A 64-bit token for every byte value.
 BYTE_TOKENS = mixed(np.arange(1, 257, dtype=np.uint64))
 
+# Bytes of a bucket that are sorted at a time.
+SLICE = 1 << 21
+
 
 def byte_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return BYTE_TOKENS[np.frombuffer(b"".join(texts), np.uint8)], np.array([len(t) for t in texts], np.int64)
@@ -52,9 +55,9 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Earlier means in a document with a smaller id, or further ahead in the same one.  Only stretches
     whose anchor repeats take part (see ``passages``).  Spark samples splitters and range-partitions them
     by their leading token, the anchor, and then by document, so that a string which very many
-    documents share is spread over several buckets.  Each bucket sorts its suffixes.  Its first and last
-    leading tokens can go on in a neighbouring bucket: the earliest suffix of each string there
-    is compared once more across the boundaries.  A letter is a 64-bit hash of half the string.
+    documents share is spread over several buckets.  Each bucket sorts its suffixes, in slices of limited
+    size.  The first and last leading tokens of a slice can go on in the neighbouring one: the earliest suffix of
+    each string there is compared once more across the boundaries.  A letter is a 64-bit hash of half the string.
     """
     docs = texts(docs, doc_id, text)
     parts = shuffle_partitions(docs.sparkSession)
@@ -77,15 +80,20 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     {k: pa.array(v if k == "stretch" else np.concatenate(v)) for k, v in held.items()}
                 )
 
-    def bucket(batches):
-        table = pa.Table.from_batches(list(batches), schema=None) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
+    def slices(batches):
+        """The stretches of a bucket in the order of their leading tokens, a few million bytes at a time."""
+        table = pa.Table.from_batches(batches)
+        table = table.sort_by([("gram", "ascending"), ("doc_id", "ascending"), ("first", "ascending")])
+        held = np.cumsum(pa.compute.binary_length(table.column("stretch")).to_numpy(), dtype=np.int64) // SLICE
+        bounds = np.r_[0, np.flatnonzero(np.diff(held)) + 1, len(held)].tolist()
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            yield from compared(table.slice(a, b - a))
+
+    def compared(table):
         key, doc, first = (table.column(k).to_numpy() for k in ("gram", "doc_id", "first"))
         in_order = np.lexsort((first, doc))
         key, doc, first = key[in_order], doc[in_order], first[in_order]
         stretch = table.column("stretch").take(pa.array(in_order)).to_pylist()
-        del table
         edge = (key == key.min()) | (key == key.max())
         tokens, sizes = byte_tokens(stretch)
         begin = np.cumsum(sizes) - sizes
@@ -110,12 +118,15 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         yield doc[owner[open_]], start[open_], start[open_], node, np.zeros(len(open_), bool)
 
     def buckets(batches):
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
         yield from flushed(
             (
                 (mixed(np.where(settled, doc, node).view(np.uint64)) % np.uint64(parts)).astype(np.int32),
                 {"doc": doc, "first": first, "last": last, "node": node, "settled": settled},
             )
-            for doc, first, last, node, settled in bucket(batches)
+            for doc, first, last, node, settled in slices(held)
         )
 
     def boundaries(batches):
@@ -127,16 +138,16 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             head = np.flatnonzero(np.r_[True, np.diff(node[order]) != 0])
             leader = order[np.repeat(head, np.diff(np.r_[head, len(order)]))]
             settled[order] = (doc[order] != doc[leader]) | (first[order] != first[leader])
-        yield from by_document(doc[settled], {"first": first[settled], "last": last[settled]})
+        yield from flushed([spots(parts, doc[settled], {"first": first[settled], "last": last[settled]})])
 
     joined = docs.join(runs, "doc_id", "left").select("doc_id", "text", "first", "last", "gram")
     suffixes = joined.mapInArrow(stretches, "gram long, doc_id long, first int, stretch binary")
     lists = "part int, doc array<long>, first array<int>, last array<int>, node array<long>, settled array<boolean>"
     sorted_ = suffixes.repartitionByRange(parts, "gram", "doc_id", "first").mapInArrow(buckets, lists)
     found = sorted_.repartitionById(parts, F.col("part")).mapInArrow(
-        boundaries, "doc_id long, first array<int>, last array<int>"
+        boundaries, "part int, doc array<long>, first array<int>, last array<int>"
     )
-    return collected(found, "first", "last")
+    return by_document(found, "first", "last")
 
 
 def without_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
