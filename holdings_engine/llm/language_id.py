@@ -36,7 +36,7 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     four characters, which with a mark are its prefixes and suffixes, and itself as a lexicon entry.
     Returns slots (position x feature, 0 for none), first positions and the text's number per word.
     """
-    points = np.frombuffer("\0".join(["", *texts, ""]).lower().encode("utf-32-le", "replace"), np.uint32)
+    points = np.frombuffer(("\0".join(["", *texts]) + "\0" * LONGEST).lower().encode("utf-32-le", "replace"), np.uint32)
     points = np.where(letters()[points], points, 0).astype(np.uint64)
     letter = points > 0
     begin = np.flatnonzero(letter[1:] & ~letter[:-1])  # the mark before the word
