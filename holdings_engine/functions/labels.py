@@ -8,8 +8,7 @@ up (1.125e9 gives ``1.13e+09`` where Python gives ``1.12e+09``).  So labels are
 assembled from exact integer arithmetic:
 
 * the whole part is a ``bigint`` below 2^63, and a product of ``bigint``
-  base-10^9 limbs below 2^115 (beyond that Java's formatting is used, which
-  may differ from Python in the last places);
+  base-10^9 limbs from there on;
 * two decimals come from the fraction times 100 rounded to even, which is
   exact whenever that product is not within 1e-9 of a half; near a half the
   fraction goes through DecimalFormat, which rounds the exact binary value;
@@ -35,7 +34,6 @@ from pyspark.sql import functions as F
 
 TWO_POW_53 = float(2**53)
 TWO_POW_63 = float(2**63)
-EXACT_LIMIT = float(2**115)
 LIMB = 10**9
 # A product fraction * 100 this close to a half may have been rounded across it.
 TIE_MARGIN = 1e-9
@@ -68,39 +66,35 @@ def _whole_stages(out: str, a: str) -> tuple[list[dict[str, str]], str, str]:
     """Stages giving the exact floor of a finite ``a >= 0``.
 
     Returns the stages, the column holding floor(a) as bigint below 2^63 and
-    the column holding its digit string from 2^63 to 2^115.
-    In that upper range a = m * 2^k with m below 2^55 and k at most 62; the
-    product is formed from base-10^9 limbs, each partial product a bigint.
+    the column holding its digit string from there on.
+    Such a value is m * 2^k with m below 2^55.  The product is formed in limbs of
+    nine digits, lowest first, multiplying by up to 2^29 at a time so that every
+    intermediate is a bigint.
     """
-    names = _names(out, "small", "k", "m", "p", "m0", "m1", "p0", "p1", "p2", "c0", "c1", "c2", "c3", "t1", "t2", "big")
-    small, k, m, p, m0, m1, p0, p1, p2, c0, c1, c2, c3, t1, t2, big = names
+    small, k, m, limbs, big = _names(out, "small", "k", "m", "limbs", "big")
+
+    def times(limbs: str, factor: str) -> str:
+        start = "named_struct('carry', 0L, 'limbs', CAST(array() AS ARRAY<BIGINT>))"
+        step = (
+            f"named_struct('carry', (x * {factor} + s.carry) div {LIMB}L, "
+            f"'limbs', concat(s.limbs, array((x * {factor} + s.carry) % {LIMB}L)))"
+        )
+        return f"aggregate({limbs}, {start}, (s, x) -> {step}, s -> concat(s.limbs, array(s.carry)))"
+
     stages = [
         {
             small: f"CASE WHEN {a} < {TWO_POW_63!r}D THEN CAST(floor({a}) AS BIGINT) END",
             # One bit of slack below the exponent, so a log2 rounded up cannot leave m inexact.
-            k: f"CASE WHEN {a} >= {TWO_POW_63!r}D AND {a} < {EXACT_LIMIT!r}D "
+            k: f"CASE WHEN {a} >= {TWO_POW_63!r}D AND {a} < double('inf') "
             f"THEN greatest(CAST(floor(log2({a})) AS INT) - 53, 0) END",
         },
-        {m: f"CAST({a} / pow(2D, {k}) AS BIGINT)", p: f"shiftleft(1L, {k})"},
-        {
-            m0: f"{m} % {LIMB}L",
-            m1: f"{m} div {LIMB}L",
-            p0: f"{p} % {LIMB}L",
-            p1: f"({p} div {LIMB}L) % {LIMB}L",
-            p2: f"{p} div {LIMB * LIMB}L",
-        },
+        {m: f"CAST({a} / pow(2D, {k}) AS BIGINT)"},
         {
-            c0: f"{m0} * {p0}",
-            c1: f"{m0} * {p1} + {m1} * {p0}",
-            c2: f"{m0} * {p2} + {m1} * {p1}",
-            c3: f"{m1} * {p2}",
+            limbs: f"CASE WHEN {k} IS NOT NULL THEN aggregate(sequence(0, {k} div 29), array({m} % {LIMB}L, {m} div {LIMB}L), "
+            f"(held, i) -> {times('held', f'shiftleft(1L, least(29, {k} - 29 * i))')}) END"
         },
-        {t1: f"{c1} + {c0} div {LIMB}L"},
-        {t2: f"{c2} + {t1} div {LIMB}L"},
         {
-            big: f"regexp_replace(concat(CAST({c3} + {t2} div {LIMB}L AS STRING), "
-            f"lpad(CAST({t2} % {LIMB}L AS STRING), 9, '0'), lpad(CAST({t1} % {LIMB}L AS STRING), 9, '0'), "
-            f"lpad(CAST({c0} % {LIMB}L AS STRING), 9, '0')), '^0+', '')"
+            big: f"regexp_replace(array_join(transform(reverse({limbs}), x -> lpad(CAST(x AS STRING), 9, '0')), ''), '^0+', '')"
         },
     ]
     return stages, small, big

@@ -21,7 +21,7 @@ from holdings_engine import MEASURES
 # `\z` anchors at the very end, where Java's `$` would also match before a
 # final line break.
 NUMBER_PATTERN = (
-    r"^[\t\n\x0B\f\r ]*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))[\t\n\x0B\f\r ]*\z"
+    r"^[\t\n\x0B\f\r ]*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))[\t\n\x0B\f\r ]*\z"
 )
 
 

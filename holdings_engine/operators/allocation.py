@@ -132,27 +132,26 @@ def _weights_agree(a, b, tolerance: float):
 def allocation_reconciliation(enriched: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Check that the sector and country summaries add up to the headline.
 
-    The three totals are gathered by one aggregation over a union of tagged
-    one-row and per-group results, so no join is needed to line them up.
+    Grouping sets give the sector, country and overall sums in one pass, and
+    their few rows are then added up.
     """
-    parts = (
-        headline_metrics(enriched)
-        .select(F.lit("headline").alias("part"), "total_weight", F.lit(None).cast("bigint").alias("num_companies"))
-        .unionByName(sector_summary(enriched).select(F.lit("sector").alias("part"), "total_weight", "num_companies"))
-        .unionByName(country_summary(enriched).select(F.lit("country").alias("part"), "total_weight", "num_companies"))
+    sums = enriched.groupingSets([["Sector"], ["Country"], []], "Sector", "Country").agg(
+        F.grouping_id().alias("level"), sum0("Weight").alias("w"), F.count("Symbol").alias("n")
     )
 
-    def total(part: str, column: str, kind: str):
-        value = F.sum(F.when(F.col("part") == part, F.col(column)))
-        zero = F.lit(0.0) if kind == "double" else F.lit(0).cast("bigint")
-        return F.coalesce(value, zero).cast(kind)
-
-    totals = parts.agg(
-        total("headline", "total_weight", "double").alias("headline_weight"),
-        total("sector", "total_weight", "double").alias("sector_weight"),
-        total("country", "total_weight", "double").alias("country_weight"),
-        total("sector", "num_companies", "bigint").alias("sector_companies"),
-        total("country", "num_companies", "bigint").alias("country_companies"),
+    def weight(level: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("level") == level, F.col("w"))), F.lit(0.0))
+
+    def companies(level: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("level") == level, F.col("n"))), F.lit(0)).cast("bigint")
+
+    by_sector, by_country, overall = 1, 2, 3
+    totals = sums.agg(
+        weight(overall).alias("headline_weight"),
+        weight(by_sector).alias("sector_weight"),
+        weight(by_country).alias("country_weight"),
+        companies(by_sector).alias("sector_companies"),
+        companies(by_country).alias("country_companies"),
     )
     h, s, c = F.col("headline_weight"), F.col("sector_weight"), F.col("country_weight")
     return totals.withColumns(
@@ -162,8 +161,3 @@ def allocation_reconciliation(enriched: DataFrame, tolerance: float = 1e-9) -> D
             "companies_agree": F.col("sector_companies") == F.col("country_companies"),
         }
     )
-
-
-def summary_in_key_order(summary: DataFrame, key: str) -> DataFrame:
-    """A summary sorted by key ascending with the null key last, as it is stored."""
-    return summary.orderBy(ascending(key))

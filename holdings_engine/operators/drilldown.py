@@ -1,8 +1,7 @@
 """Company drill-down: pick lists, company cards and display labels.
 
-A widget choice is a function argument: ``None`` stands for the "all" entry
-and skips its filter, any other value must match exactly (null never
-matches).  Optional columns are detected in the schema while the plan is
+A widget choice is a function argument that must match exactly (null never
+matches); for the country, ``None`` stands for the "all" entry.  Optional columns are detected in the schema while the plan is
 built, so a card can be drawn from an enriched table that lacks the name,
 summary, growth, billions or state columns.
 """
@@ -30,22 +29,21 @@ CARD_COLUMNS = (
 
 
 def filter_choices(df: DataFrame, **choices: str | None) -> DataFrame:
-    """Keep rows whose columns equal the given choices; ``None`` skips a filter."""
+    """Keep rows whose columns equal the given choices.
+
+    Only the country has an "all" entry: ``None`` there skips its filter, and
+    for any other column it matches nothing.
+    """
     for column, value in choices.items():
-        if value is not None:
+        if value is not None or column != "Country":
             df = df.where(F.col(column) == F.lit(value))
     return df
 
 
-# Columns with few distinct values (a few hundred at most), whose pick lists
-# are numbered in one task; any other column is numbered across ranges.
-FEW_VALUES = ("Sector", "Country")
-
-
 def facet_values(df: DataFrame, column: str, **choices: str | None) -> DataFrame:
     """Sorted distinct non-null values of ``column`` after the choices, with positions."""
     values = filter_choices(df, **choices).where(F.col(column).isNotNull()).select(column).distinct()
-    return with_position(values, [ascending(column)], small=column in FEW_VALUES)
+    return with_position(values, [ascending(column)])
 
 
 def first_value(df: DataFrame, column: str, **choices: str | None) -> str | None:
@@ -115,19 +113,16 @@ def company_profile(enriched: DataFrame, country: str | None, sector: str, symbo
     return with_card_labels(first).select(*CARD_COLUMNS)
 
 
-def company_profiles_all(enriched: DataFrame) -> DataFrame:
+def company_profiles_all(holdings: DataFrame) -> DataFrame:
     """Cards for every (Country, Sector, Symbol) with all three non-null.
 
-    ``min_by`` over the row id picks each combination's first row inside a
-    partial aggregation, so even a combination holding a third of all rows
-    is reduced per task before the shuffle.
+    ``holdings`` has its measures as numbers and one row per ``row_id``; a card
+    needs no coordinates.  A hash aggregation finds each combination's first row
+    from the keys alone, and only those rows' long texts are then fetched.
     """
-    inputs = [c for c in _card_inputs(enriched) if c not in ("Country", "Sector", "Symbol", "row_id")]
-    keyed = enriched.where(F.col("Country").isNotNull() & F.col("Sector").isNotNull() & F.col("Symbol").isNotNull())
-    firsts = keyed.groupBy("Country", "Sector", "Symbol").agg(
-        F.min_by(F.struct(*inputs), F.col("row_id")).alias("first")
-    )
-    rows = firsts.select("Country", "Sector", "Symbol", *[F.col(f"first.{c}").alias(c) for c in inputs])
+    keyed = holdings.where(F.col("Country").isNotNull() & F.col("Sector").isNotNull() & F.col("Symbol").isNotNull())
+    firsts = keyed.groupBy("Country", "Sector", "Symbol").agg(F.min("row_id").alias("row_id")).select("row_id")
+    rows = holdings.select(*_card_inputs(holdings)).join(firsts, "row_id")
     return with_card_labels(rows).select("Country", "Sector", *CARD_COLUMNS)
 
 

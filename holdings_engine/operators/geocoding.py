@@ -53,18 +53,18 @@ def cache_misses(top: DataFrame, cache: DataFrame) -> DataFrame:
     """Top cities whose non-blank lookup key is not stored in the cache.
 
     A stored key counts as a hit even with null coordinates; a key that
-    differs in case or outer spaces does not.  The wanted keys (at most the
-    top-k size) are broadcast into a semi join over the cache, so the cache
-    is scanned once and never shuffled.
+    differs in case or outer spaces does not.  Spark broadcasts the wanted keys of
+    a top-k into a semi join over the cache, which is then scanned once and
+    never shuffled; those of all cities it shuffles when they are too many.
     """
     keyed = with_lookup_key(top)
     wanted = keyed.select("lookup_key").distinct()
     hits = (
         cache.select(F.col("full_location").alias("lookup_key"))
-        .join(F.broadcast(wanted), "lookup_key", "left_semi")
+        .join(wanted, "lookup_key", "left_semi")
         .distinct()
     )
-    return keyed.join(F.broadcast(hits), "lookup_key", "left_anti")
+    return keyed.join(hits, "lookup_key", "left_anti")
 
 
 def _staged_replies(replies: DataFrame) -> DataFrame:
@@ -104,14 +104,12 @@ def join_replies(misses: DataFrame, replies: DataFrame) -> DataFrame:
     """Attach to each miss the reply whose ``full_location`` equals its lookup key.
 
     A miss without a reply is a failure.  Replies are first cut down to the
-    missed keys by a broadcast semi join, so only those few are parsed.
-    The reply table holds one reply per place, so what is broadcast back is
-    at most one row per miss, and misses are at most the top-k size.
+    missed keys by a semi join, so only those few are parsed.
     """
     keys = misses.select(F.col("lookup_key").alias("full_location")).distinct()
-    answered = replies.join(F.broadcast(keys), "full_location", "left_semi")
+    answered = replies.join(keys, "full_location", "left_semi")
     judged = classify_replies(answered).withColumnRenamed("full_location", "lookup_key")
-    joined = misses.join(F.broadcast(judged), "lookup_key", "left")
+    joined = misses.join(judged, "lookup_key", "left")
     return joined.withColumn("outcome", F.coalesce(F.col("outcome"), F.lit(FAILURE)))
 
 
@@ -222,8 +220,9 @@ def resolve_keys(keys: DataFrame, resolver: Resolver, parallelism: int) -> DataF
     """Call ``resolver(key) -> (http_status, body)`` once per distinct key, in parallel.
 
     Keys are spread over ``parallelism`` tasks, each calling the resolver
-    for its Arrow batches.  An exception is recorded as a failed connection
-    (null status and body), which costs nothing under the budget.  The
+    for its Arrow batches.  A connection error or timeout is recorded as a failed
+    connection (null status and body), which costs nothing under the budget; any
+    other exception fails the run.  The
     result is lazy and a task retry calls again, so callers should write it
     once and read it back, and resolvers must be safe to repeat.
     """
@@ -234,7 +233,7 @@ def resolve_keys(keys: DataFrame, resolver: Resolver, parallelism: int) -> DataF
             for key in batch["full_location"]:
                 try:
                     status, body = resolver(key)
-                except Exception:
+                except (ConnectionError, TimeoutError):
                     status, body = None, None
                 statuses.append(status)
                 bodies.append(body)
@@ -277,15 +276,16 @@ def live_resolver(resolver: Resolver, parallelism: int) -> Callable[[DataFrame],
     return resolve
 
 
-def budget_waves(spark: SparkSession, misses: DataFrame, resolve: Callable[[DataFrame], DataFrame],
-                 budget: int, folder: str) -> DataFrame:
+def resolve_in_waves(spark: SparkSession, misses: DataFrame, resolve: Callable[[DataFrame], DataFrame],
+                     budget: int, folder: str) -> DataFrame:
     """Budgeted lookups in waves against a resolver, as a sequential walk would do them.
 
     Each wave resolves the next ``remaining`` misses: the sequential walk
     would attempt every one of them, because fewer than ``remaining`` of
     them can be charged.  The wave's charged count is then subtracted, and
     waves stop when the budget is spent or misses run out.  A key is sent to
-    the resolver only once; a repeated key reuses its first answer.  Each
+    the resolver only once, answered or not; a repeated key reuses its first
+    answer.  Each
     wave's replies are written under ``folder`` and read back, so resolver
     calls are not repeated by later actions.  Misses never attempted keep a
     null outcome: they were not looked up.
@@ -296,14 +296,16 @@ def budget_waves(spark: SparkSession, misses: DataFrame, resolve: Callable[[Data
     misses = spark.read.parquet(misses_path)
 
     remaining, last, wave = budget, 0, 0
-    replies_path = f"{folder}/replies"
+    replies_path, sent_path = f"{folder}/replies", f"{folder}/sent"
     resolved = None
     while remaining > 0:
         wave += 1
         batch = misses.where(F.col("position") > last).orderBy("position").limit(remaining)
         keys = batch.select(F.col("lookup_key").alias("full_location")).distinct()
         if resolved is not None:
-            keys = keys.join(resolved.select("full_location"), "full_location", "left_anti")
+            keys = keys.join(spark.read.parquet(f"{sent_path}/wave=*"), "full_location", "left_anti")
+        keys.write.parquet(f"{sent_path}/wave={wave}")
+        keys = spark.read.parquet(f"{sent_path}/wave={wave}")
         resolve(keys).write.mode("append").parquet(f"{replies_path}/wave={wave}")
         resolved = spark.read.schema(REPLY_SCHEMA).parquet(f"{replies_path}/wave=*")
         judged = join_replies(batch, resolved)
@@ -320,16 +322,23 @@ def budget_waves(spark: SparkSession, misses: DataFrame, resolve: Callable[[Data
         resolved = spark.createDataFrame([], REPLY_SCHEMA)
     judged = join_replies(misses, resolved)
     attempted = F.col("position") <= F.lit(last)
-    return judged.select(
-        "position",
-        "lookup_key",
-        F.when(attempted, F.col("outcome")).alias("outcome"),
-        attempted.alias("attempted"),
-        (attempted & (F.col("outcome") != F.lit(FAILURE))).alias("charged"),
-        (attempted & (F.col("outcome") == F.lit(OK))).alias("added"),
+    return judged.withColumns(
+        {
+            "attempted": attempted,
+            "charged": attempted & (F.col("outcome") != F.lit(FAILURE)),
+            "added": attempted & (F.col("outcome") == F.lit(OK)),
+            "outcome": F.when(attempted, F.col("outcome")),
+        }
     )
 
 
+def budget_waves(spark: SparkSession, misses: DataFrame, resolve: Callable[[DataFrame], DataFrame],
+                 budget: int, folder: str) -> DataFrame:
+    """What ``resolve_in_waves`` tried, was charged for and found, per miss."""
+    waves = resolve_in_waves(spark, misses, resolve, budget, folder)
+    return waves.select("position", "lookup_key", "outcome", "attempted", "charged", "added")
+
+
 def fill_until_done(spark: SparkSession, top: DataFrame, cache: DataFrame, replies: DataFrame,
                     budget: int, folder: str) -> DataFrame:
     """Repeat budgeted runs until one adds nothing; tag rows with the run that added them.

@@ -42,8 +42,6 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", sm
     if small:
         position = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(name)
         return df.select(position, *df.columns)
-    # An explicit count keeps adaptive execution from coalescing or splitting
-    # the ranges, so both reads of the shuffle see the same partitions.
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(parts, *order)
@@ -56,12 +54,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", sm
             }
         )
     )
-    # Both reads below must see one run of the range shuffle: Spark samples
-    # the boundaries afresh for each run.  Exchange reuse (on by default)
-    # gives that; without it the tagged rows are written once and read back.
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        checkpoint_dir(df.sparkSession)
-        tagged = tagged.checkpoint()
+    # Both reads below must see one run of the range shuffle, as Spark samples
+    # the boundaries afresh for each run: the tagged rows are written once.
+    checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("__part")

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from holdings_engine.operators import allocation, cities, drilldown
 from holdings_engine.plans.jobs import COUNTRY_SUMMARY, ENRICHED, SECTOR_SUMMARY, transform_job_on_tables
-from holdings_engine.session import work_dir
+from holdings_engine.session import checkpoint_dir, work_dir
 
 
-def dashboard_panels(enriched: DataFrame, sector: DataFrame, country: DataFrame) -> dict[str, DataFrame]:
+def dashboard_panels(enriched: DataFrame, sector: DataFrame, country: DataFrame, exposure: DataFrame) -> dict[str, DataFrame]:
+    """Every panel, with the busiest country and sector and its first symbol as the choices."""
     sector = allocation.sector_summary_fallback(sector, enriched)
     country = allocation.country_summary_fallback(country, enriched)
-    exposure = cities.city_exposure(enriched)
+    country_choice = drilldown.busiest_value(enriched, "Country")
+    sector_choice = drilldown.busiest_value(enriched, "Sector", Country=country_choice)
+    symbol_choice = drilldown.first_value(enriched, "Symbol", Country=country_choice, Sector=sector_choice)
     return {
         "headline": allocation.headline_metrics(enriched),
         "sector_rank_weight": allocation.rank_sectors(sector, "total_weight"),
@@ -32,7 +35,11 @@ def dashboard_panels(enriched: DataFrame, sector: DataFrame, country: DataFrame)
         "country_ranking": allocation.rank_countries(country),
         "facet_countries": drilldown.facet_values(enriched, "Country"),
         "facet_sectors": drilldown.facet_values(enriched, "Sector"),
+        "facet_symbols": drilldown.facet_values(enriched, "Symbol", Country=country_choice, Sector=sector_choice),
+        "company_profile": drilldown.company_profile(enriched, country_choice, sector_choice, symbol_choice),
         "city_exposure": exposure,
+        "city_exposure_sectors": cities.city_exposure_all_sectors(enriched),
+        "city_details": cities.city_details(exposure),
         "city_points": cities.city_points(exposure),
         "city_centre": cities.city_centre(exposure),
     }
@@ -43,8 +50,11 @@ def refresh_dashboard(spark: SparkSession, stored_folder: str, out_folder: str)
     enriched = spark.read.parquet(os.path.join(stored_folder, ENRICHED))
     sector = spark.read.parquet(os.path.join(stored_folder, SECTOR_SUMMARY))
     country = spark.read.parquet(os.path.join(stored_folder, COUNTRY_SUMMARY))
+    # The map panels all read one stored exposure of at most the top-k size.
+    checkpoint_dir(spark)
+    exposure = cities.city_exposure(enriched).checkpoint()
     counts = []
-    for name, panel in dashboard_panels(enriched, sector, country).items():
+    for name, panel in dashboard_panels(enriched, sector, country, exposure).items():
         path = os.path.join(out_folder, name)
         panel.coalesce(1).write.mode("overwrite").parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -6,10 +6,15 @@ of a key is answered by its recorded reply.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdings_engine import KEYS
+from holdings_engine.functions.text import location_key
 from holdings_engine.operators import cities, geocoding
+from holdings_engine.operators.ordering import with_position
 from holdings_engine.session import work_dir
 from holdings_engine.sources.location_cache import append_to_cache, load_location_cache
 from holdings_engine.sources.tables import LOCATIONS, read_holdings, read_locations, read_replies, table_path
@@ -68,6 +73,26 @@ def fill_location_cache(spark: SparkSession, holdings: DataFrame, cache_path: st
     return append_to_cache(spark, geocoding.new_cache_rows(marked), cache_path)
 
 
+def fill_cache_from_resolver(spark: SparkSession, holdings: DataFrame, cache_path: str,
+                             resolve: Callable[[DataFrame], DataFrame], budget: int = RUN_BUDGET) -> DataFrame:
+    """Fill the stored cache for all headquarters cities from a live resolver.
+
+    ``resolve`` answers a table of keys, as ``geocoding.live_resolver`` or
+    ``geocoding.recorded_resolver`` makes it.  Cities are looked up from the largest
+    market cap down until ``budget`` lookups are charged.  New places are appended
+    in one write, so a run that stopped before it has stored nothing and one
+    that repeats it finds them in the cache.  Returns the cache read back.
+    """
+    cache = load_location_cache(spark, cache_path)
+    totals = cities.city_marketcap(holdings)
+    ranked = with_position(totals, cities.city_order())
+    keyed = ranked.withColumn("full_location", location_key(*(F.col(k) for k in KEYS)))
+    waves = geocoding.resolve_in_waves(
+        spark, geocoding.cache_misses(keyed, cache), resolve, budget, work_dir(spark, "live-fill")
+    )
+    return append_to_cache(spark, geocoding.new_cache_rows(waves), cache_path)
+
+
 def geocode_fill_until_done(spark: SparkSession, folder: str) -> DataFrame:
     return geocoding.fill_until_done(
         spark, _top(spark, folder), read_locations(spark, folder), read_replies(spark, folder),

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from holdings_engine.operators import allocation
 from holdings_engine.operators.enrich import enrich_holdings
+from holdings_engine.operators.ordering import ascending, with_position
 from holdings_engine.plans.geocode import RUN_BUDGET, fill_location_cache
 from holdings_engine.schemas import COUNTRY_SUMMARY_SCHEMA, SECTOR_SUMMARY_SCHEMA
 from holdings_engine.session import work_dir
-from holdings_engine.sources.csv_files import MISSING_TOKENS, read_csv_text, read_csv_with_schema, write_csv
+from holdings_engine.sources.csv_files import MISSING_TOKENS, PLACE, read_csv_text, read_csv_with_schema, write_csv
 from holdings_engine.sources.tables import HOLDINGS, LOCATIONS, read_holdings, read_locations, table_path
 
 ENRICHED, SECTOR_SUMMARY, COUNTRY_SUMMARY = "enriched", "sector_summary", "country_summary"
@@ -29,8 +30,8 @@ def ingest_holdings_export(spark: SparkSession, export_path: str, snapshot_path:
     """Read a headered holdings CSV with any columns and store a raw Parquet snapshot.
 
     Values stay text, with missing tokens as null.  ``row_id`` is taken from
-    the export when present, else numbered in file order (which follows the
-    file within one export file).  The snapshot is returned as read back.
+    the export when it holds whole numbers, else rows are numbered by file name
+    and then by line.  The snapshot is returned as read back.
 
     Quoted fields may hold line breaks, so by default each CSV file is read
     whole by one task; a large export should therefore come as many files.
@@ -38,10 +39,15 @@ def ingest_holdings_export(spark: SparkSession, export_path: str, snapshot_path:
     field holds a line break.
     """
     rows = read_csv_text(spark, export_path, missing_tokens, multiline)
-    if "row_id" in rows.columns:
-        rows = rows.withColumn("row_id", F.col("row_id").cast("bigint"))
+    columns = [c for c in rows.columns if c not in PLACE]
+    numbered = "row_id" in columns and rows.where(F.expr("try_cast(row_id AS BIGINT) IS NULL")).isEmpty()
+    if numbered:
+        rows = rows.select(*columns).withColumn("row_id", F.col("row_id").cast("bigint"))
     else:
-        rows = rows.select(F.monotonically_increasing_id().alias("row_id"), *rows.columns)
+        # An export's own row_id that is no number stays as a text column.
+        texts = [F.col(f"`{c}`").alias("row_id_text" if c == "row_id" else c) for c in columns]
+        order = [ascending(c) for c in PLACE]
+        rows = with_position(rows.select(*texts, *PLACE), order, "row_id").drop(*PLACE)
     rows.write.mode("overwrite").parquet(snapshot_path)
     return spark.read.parquet(snapshot_path)
 
@@ -56,7 +62,7 @@ def extract_job(spark: SparkSession, export_path: str, snapshot_path: str, cache
 def store_summaries(sector: DataFrame, country: DataFrame, folder: str) -> None:
     """Store both summaries as single Parquet files in key order, null key last."""
     for name, summary, key in ((SECTOR_SUMMARY, sector, "Sector"), (COUNTRY_SUMMARY, country, "Country")):
-        allocation.summary_in_key_order(summary, key).coalesce(1).write.mode("overwrite").parquet(
+        summary.coalesce(1).sortWithinPartitions(ascending(key)).write.mode("overwrite").parquet(
             os.path.join(folder, name)
         )
 
@@ -88,7 +94,7 @@ def export_summaries_csv(sector: DataFrame, country: DataFrame, folder: str) ->
     paths = []
     for name, summary, key in ((SECTOR_SUMMARY, sector, "Sector"), (COUNTRY_SUMMARY, country, "Country")):
         path = os.path.join(folder, f"{name}.csv")
-        write_csv(allocation.summary_in_key_order(summary, key), path, single_file=True)
+        write_csv(summary.coalesce(1).sortWithinPartitions(ascending(key)), path)
         paths.append(path)
     return paths[0], paths[1]
 

@@ -160,7 +160,7 @@ def company_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_profiles_all(spark: SparkSession, folder: str) -> DataFrame:
-    return drilldown.company_profiles_all(enriched_rows(spark, folder))
+    return drilldown.company_profiles_all(enrich.coerce_and_derive(read_holdings(spark, folder)))
 
 
 def number_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,9 @@ MISSING_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# File, byte range and order within it of a row that was read.
+PLACE = ("__file", "__block", "__line")
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -32,19 +35,22 @@ CSV_OPTIONS = {
 
 def read_csv_text(spark: SparkSession, path: str, missing_tokens: tuple[str, ...] = MISSING_TOKENS,
                   multiline: bool = True) -> DataFrame:
-    """Every column of a headered CSV as text, missing tokens as null."""
+    """Every column of a headered CSV as text, missing tokens as null; PLACE tells where each row came from."""
     options = {**CSV_OPTIONS, "multiLine": str(multiline).lower(), "inferSchema": "false"}
     raw = spark.read.options(**options).csv(path)
     tokens = list(missing_tokens)
+    file, block, line = PLACE
     return raw.select(
-        *[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns]
+        *[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns],
+        F.col("_metadata.file_path").alias(file),
+        F.col("_metadata.file_block_start").alias(block),
+        F.monotonically_increasing_id().alias(line),
     )
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write a headered CSV folder, replacing an earlier one; no index column."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 # On reading, a bare empty field is reported as this text and then read as

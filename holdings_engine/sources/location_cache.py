@@ -27,6 +27,9 @@ def load_location_cache(spark: SparkSession, path: str) -> DataFrame:
     Rows come back unchanged, duplicates and null coordinates included.
     """
     try:
+        missing = set(CACHE_COLUMNS) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"no geocode cache: {path} lacks {', '.join(sorted(missing))}")
         return spark.read.schema(LOCATION_SCHEMA).parquet(path)
     except AnalysisException as error:
         if _is_missing_path(error):

@@ -22,6 +22,10 @@ from holdings_engine.operators.enrich import enrich_holdings
 from holdings_engine.operators.ordering import top_k
 
 
+# Parts that a frequent value is split into before it is de-duplicated.
+SALTS = 64
+
+
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, oldest first.
 
@@ -29,7 +33,9 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
     last one; ``files_per_trigger`` caps that number, for example to bound
     the size of a batch after a long stop.
     """
-    reader = spark.readStream.schema(schema)
+    # Spark skips files much older than the newest one seen, seven days by
+    # default; a file that was copied late must still be read.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
@@ -63,19 +69,33 @@ def maintain_result(aggregated: DataFrame, result: str, checkpoint: str,
     """Keep ``result`` equal to the current value of a streaming aggregation.
 
     The aggregation's state lives in the checkpoint; after each micro-batch
-    the complete result (optionally reshaped by ``finish``) replaces the
-    stored table.  A re-run batch rewrites the same content.
+    the complete result (optionally reshaped by ``finish``) is written as a new
+    version under ``result``, and ``current_result`` reads the newest complete one.
+    A re-run batch writes its version again.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table = finish(batch) if finish else batch
-        table.write.mode("overwrite").parquet(result)
+        table.write.mode("overwrite").parquet(f"{result}/version={batch_id:012d}")
 
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(store)
     writer = writer.option("checkpointLocation", checkpoint)
     return _run(_trigger(writer, until_done).start(), until_done)
 
 
+def current_result(spark: SparkSession, result: str) -> DataFrame:
+    """The newest version that ``maintain_result`` has completed.
+
+    A version counts once Spark has put its success marker next to the data, so a
+    reader never meets a table that is still being written.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{result}/version=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"no complete version under {result}")
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
+
+
 def sector_summary_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
     return allocation.sector_summary(enrich_holdings(stream, locations))
 
@@ -108,8 +128,11 @@ def headline_increments_stream(stream: DataFrame, locations: DataFrame) -> DataF
           (("symbol", "Symbol"), ("sector", "Sector"), ("country", "Country"))]
     )
     firsts = (
-        enriched.select(F.inline(values))
+        enriched.select("row_id", F.inline(values))
         .where(F.col("value").isNotNull())
+        # Most rows can share one country, so values are first thinned out per salt.
+        .withColumn("salt", F.pmod(F.col("row_id"), F.lit(SALTS)))
+        .dropDuplicates(["kind", "value", "salt"])
         .dropDuplicates(["kind", "value"])
         .select("kind", F.lit(None).cast("double").alias("w"))
     )

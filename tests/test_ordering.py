@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from holdings_engine.operators.ordering import ascending, descending, top_k, with_position
@@ -60,13 +61,15 @@ def test_positions_with_few_ranges_equal_many(spark):
     assert sorted(with_position(df, order, partitions=2).collect()) == sorted(with_position(df, order, partitions=29).collect())
 
 
-def test_positions_without_exchange_reuse(spark):
-    rows = [(i % 13, f"n{i:04d}") for i in range(3000)]
-    df = spark.createDataFrame(rows, "v int, name string").repartition(7)
-    order = [descending("v"), ascending("name")]
-    spark.conf.set("spark.sql.exchange.reuse", "false")
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_with_a_column_outside_the_order(spark, reuse):
+    values = list(range(60_000))
+    random.Random(5).shuffle(values)
+    df = spark.createDataFrame([(v, f"extra {v}") for v in values], "v int, extra string").repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        got = sorted(tuple(r) for r in with_position(df, order).collect())
+        got = with_position(df, [ascending("v")])
+        assert got.where((F.col("position") != F.col("v") + 1) | (F.col("extra") != F.concat(F.lit("extra "), "v"))).count() == 0
+        assert got.select("position").distinct().count() == len(values)
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
-    assert got == _python_positions(rows)

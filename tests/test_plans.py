@@ -40,11 +40,19 @@ def test_per_sector_top_cities_limit_before_the_shuffle(spark):
 
 
 def test_symbol_pick_list_is_numbered_across_ranges(spark):
-    df = portfolio.facet_symbols(spark, tables_dir("sf0.01"))
-    df.collect()
-    plan = plan_text(df).split("== Initial Plan ==")[0]
-    assert "rangepartitioning(Symbol" in plan and "REPARTITION_BY_NUM" in plan
+    plan = plan_text(portfolio.facet_symbols(spark, tables_dir("sf0.01")))
     # The only single-partition exchange carries the per-range counts, one row per range.
     single = [line for line in plan.splitlines() if "SinglePartition" in line]
     assert len(single) == 1
     assert "__part" in plan.split("SinglePartition")[1].splitlines()[1]
+
+
+def test_company_cards_join_no_locations_and_sort_no_groups(spark):
+    plan = plan_text(portfolio.company_profiles_all(spark, tables_dir("sf0.01")))
+    assert "SortAggregate" not in plan
+    assert "locations.parquet" not in plan
+
+
+def test_reconciliation_scans_holdings_once(spark):
+    plan = plan_text(portfolio.allocation_reconciliation(spark, tables_dir("sf0.01")))
+    assert plan.count("holdings.parquet") == 1

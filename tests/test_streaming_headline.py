@@ -41,9 +41,9 @@ def test_running_headline_survives_a_restart(spark, scratch):
         stream = streaming.file_stream(spark, source, schema, files_per_trigger=1)
         streaming.maintain_result(streaming.headline_stream(stream, locations), result, checkpoint)
 
-    got = spark.read.parquet(result).first()
+    got = streaming.current_result(spark, result).first()
     everything = spark.createDataFrame([r for rows in ROUNDS for r in rows], SCHEMA)
     want = headline_metrics(enrich_holdings(everything, locations)).first()
     assert got[:3] == want[:3] == (5, 3, 3)
     assert math.isclose(got["total_weight"], want["total_weight"]) and want["total_weight"] == 7.0
-    assert spark.read.parquet(result).count() == 1
+    assert streaming.current_result(spark, result).count() == 1
