@@ -16,12 +16,14 @@ from holdings_engine.llm.passages import mixed, rolling
 from holdings_engine.llm.tables import stored, texts
 
 # Minwise hashes per document.
-COORDINATES = 64
+COORDINATES = 128
 FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 # Levels branched before nodes are counted, each time, and at most.
 STEP, LEVELS = 3, 15
 # A node is compared exhaustively when that takes at most so many comparisons per member.
 COMPARISONS = 16
+# Shingle sets that a task remembers while it confirms pairs.
+REMEMBERED = 4000
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -97,10 +99,10 @@ def grown(rows: DataFrame, similarity: float, levels: int, trees: int = 0) -> Da
 def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets have at least the Jaccard similarity.
 
-    Pairs are first judged by their sketches, with a margin of six standard deviations.  Only texts of the
+    Pairs are first judged by their sketches, with a margin of four standard deviations.  Only texts of the
     pairs that are left are fetched.
     """
-    margin = 6 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
+    margin = 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
     percent = round(similarity * 100)
 
     def close(batches):
@@ -109,13 +111,21 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, sim
             yield batch.select(["a", "b"]).filter(pa.array(same >= similarity - margin))
 
     def linked(batches):
-        last, held = None, np.empty(0, np.uint64)
+        known: dict[int, np.ndarray] = {}
+
+        def set_of(id_: int, text) -> np.ndarray:
+            if id_ not in known:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                known[id_] = shingles(text.as_py(), size)
+            return known[id_]
+
         for batch in batches:
             found = []
-            for a, b, text in zip(batch.column("text_a").to_pylist(), batch.column("b").to_pylist(), batch.column("text_b")):
-                if b != last:
-                    last, held = b, shingles(text.as_py(), size)
-                own = shingles(a, size)
+            for a, b, text_a, text_b in zip(
+                batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("text_a"), batch.column("text_b")
+            ):
+                own, held = set_of(a, text_a), set_of(b, text_b)
                 both = len(np.intersect1d(own, held, assume_unique=True))
                 found.append(100 * both >= percent * (len(own) + len(held) - both))
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
