@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -22,6 +22,10 @@ FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 STEP, LEVELS = 3, 15
 # A node is compared exhaustively when that takes at most so many comparisons per member.
 COMPARISONS = 16
+# Nodes with at most so many comparisons per member list their pairs; others are compared in blocks of so many members.
+LISTED, BLOCK = 2, 500
+# Times that members of a node are compared with a leader, and full sets with the leaders of the most similar sketches.
+ROUNDS, NEAREST = 3, 3
 # Shingle sets that a task remembers while it confirms pairs.
 REMEMBERED = 4000
 
@@ -73,6 +77,12 @@ def branched(node: np.ndarray, sketch: np.ndarray, similarity: float) -> tuple[n
     return mixed(mixed(node[row] + turn) ^ mixed(value + (choice << np.uint64(32)))), row
 
 
+def brief(sketch: Column) -> Column:
+    """The lowest byte of every minwise hash of a sketch."""
+    digits = F.hex(sketch)
+    return F.unhex(F.regexp_replace(digits, "(..)......", "$1"))
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), COORDINATES)
 
@@ -96,19 +106,29 @@ def grown(rows: DataFrame, similarity: float, levels: int, trees: int = 0) -> Da
     return rows.mapInArrow(grow, "node long, id long")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets have at least the Jaccard similarity.
+def likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` that can have the Jaccard similarity, with ``same``, the equal share of their sketches.
 
-    Pairs are first judged by their sketches, with a margin of four standard deviations.  Only texts of the
-    pairs that are left are fetched.
+    Four standard deviations are allowed for.  One byte of every minwise hash is compared, which keeps rows short;
+    unequal hashes agree in it once in 256 times.
     """
-    margin = 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
-    percent = round(similarity * 100)
+    least = similarity - 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
 
     def close(batches):
         for batch in batches:
-            same = (matrix(batch.column("sketch_a")) == matrix(batch.column("sketch_b"))).mean(1)
-            yield batch.select(["a", "b"]).filter(pa.array(same >= similarity - margin))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8) for c in ("brief_a", "brief_b"))
+            same = (a == b).reshape(-1, COORDINATES).mean(1)
+            rows = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(same)], ["a", "b", "same"])
+            yield rows.filter(pa.array(same >= least))
+
+    own = sets.select(F.col("id").alias("a"), F.col("brief").alias("brief_a"))
+    other = sets.select(F.col("id").alias("b"), F.col("brief").alias("brief_b"))
+    return pairs.join(own, "a").join(other, "b").mapInArrow(close, "a long, b long, same double")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets have at least the Jaccard similarity.  Only their texts are fetched."""
+    percent = round(similarity * 100)
 
     def linked(batches):
         known: dict[int, np.ndarray] = {}
@@ -130,15 +150,110 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, sim
                 found.append(100 * both >= percent * (len(own) + len(held) - both))
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    own = sets.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"))
-    other = sets.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))
-    likely = stored(pairs.join(own, "a").join(other, "b").mapInArrow(close, "a long, b long"))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    pairs = stored(pairs.select("a", "b"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # Rows that repeat an id count as one document.
     found = stored(docs.join(wanted, "doc_id", "left_semi")).groupBy("doc_id").agg(F.min("text").alias("text"))
     text_a = found.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     text_b = found.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return likely.join(text_a, "a").join(text_b, "b").mapInArrow(linked, "a long, b long")
+    return pairs.join(text_a, "a").join(text_b, "b").mapInArrow(linked, "a long, b long")
+
+
+def common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The number of common values of every set on the left with every one on the right."""
+    sets = left + right
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        both += has[: len(left)] @ has[len(left) :].T
+    return both
+
+
+def forest(linked: np.ndarray) -> list[tuple[int, int]]:
+    """As few links ``row, column`` of the matrix as connect all that it connects."""
+    found, open_rows = [], np.ones(linked.shape[0], bool)
+    open_columns = np.ones(linked.shape[1], bool)
+    for first in range(len(open_rows)):
+        queue = [first] if open_rows[first] else []
+        open_rows[first] = False
+        while queue:
+            row = queue.pop()
+            for column in np.flatnonzero(linked[row] & open_columns):
+                open_columns[column] = False
+                found.append((row, column))
+                rows = np.flatnonzero(linked[:, column] & open_rows)
+                open_rows[rows] = False
+                found.extend((r, column) for r in rows)
+                queue.extend(rows)
+    return found
+
+
+def compared(members: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links ``a, b`` that connect the similar members of crowded nodes.
+
+    ``members`` has ``node, id, class`` and the node's ``largest`` class, ``n`` members and ``others`` outside that
+    class.  Blocks of those others meet blocks of all members in one task each, so rows grow with the members and
+    not with their pairs, and a task holds two blocks of sets at most.
+    """
+    percent = round(similarity * 100)
+
+    def hashed(batches):
+        for batch in batches:
+            sets = [shingles(t, size).tobytes() for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "set"])
+
+    def links(cell: pa.Table) -> pa.Table:
+        sides = [cell.filter(pa.array(cell.column("other").to_numpy() == side)) for side in (True, False)]
+        ids = [side.column("id").to_numpy() for side in sides]
+        sets = [[np.frombuffer(s, np.uint64) for s in side.column("set").to_pylist()] for side in sides]
+        if not all(sets):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        both = common(*sets).astype(np.int64)
+        lengths = [np.array([len(s) for s in side]) for side in sets]
+        either = lengths[0][:, None] + lengths[1] - both
+        found = np.array(forest(100 * both >= percent * either), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[0][found[:, 0]], "b": ids[1][found[:, 1]]})
+
+    blocks = {c: F.ceil(F.col(c) / BLOCK).cast("int") for c in ("n", "others")}
+    members = stored(members)
+    place = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
+    every = members.select(
+        "node", "id", F.lit(False).alias("other"), F.explode(F.sequence(F.lit(0), blocks["others"] - 1)).alias("x"), place(blocks["n"]).alias("y")
+    )
+    others = members.where(F.col("class") != F.col("largest")).select(
+        "node", "id", F.lit(True).alias("other"), place(blocks["others"]).alias("x"), F.explode(F.sequence(F.lit(0), blocks["n"] - 1)).alias("y")
+    )
+    wanted = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts_ = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
+    sets = texts_.mapInArrow(hashed, "id long, set binary")
+    return every.unionByName(others).join(sets, "id").groupBy("node", "x", "y").applyInArrow(links, "a long, b long")
+
+
+def leading(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each member and one of its node's largest class, unless it belongs to that class.
+
+    Nodes draw different members of a class.  Of classes of one size the smallest id's counts as the largest.
+    """
+    labelled = members.join(classes, "id", "left").select("node", "id", F.coalesce("component_id", "id").alias("class"))
+    drawn = F.min_by("id", F.xxhash64("node", "id")).alias("leader")
+    per_class = labelled.groupBy("node", "class").agg(F.count("*").alias("n"), drawn)
+    first = F.max_by(F.struct("leader", F.col("class").alias("largest")), F.struct("n", -F.col("class"))).alias("first")
+    led = labelled.join(per_class.groupBy("node").agg(first), "node").where(F.col("class") != F.col("first.largest"))
+    return led.select(F.col("id").alias("a"), F.col("first.leader").alias("b")).distinct()
+
+
+def nearest(pairs: DataFrame) -> DataFrame:
+    """Of the pairs of each ``a``, those with the most similar sketches."""
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("same"), "b"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= NEAREST)
 
 
 def near_duplicates(
@@ -158,45 +273,57 @@ def near_duplicates(
     share a node, and small nodes are compared exhaustively.  A pair at the threshold is missed by one tree with
     a probability of about 0.3 to 0.5, and by all of them with less than 0.001.
 
-    Large groups of near copies cannot be branched apart.  Each member is therefore compared with the
-    smallest id of its node first.  Links found so far give classes, and from then on only members of different
-    classes are compared, as other links could not change the result.
+    Large groups of near copies cannot be branched apart.  Links found so far give classes, and only members of
+    different classes are compared, as other links could not change the result.  Before all such members
+    of a node are, each is compared with a member of the node's largest class, in a few rounds that soon gather
+    a group of near copies in one class.
     """
     docs = texts(docs, doc_id, text)
     sketched = stored(sketches(docs, size))
     named = sketched.where("n_shingles > 0 and doc_id is not null")
-    sets = stored(named.groupBy("set_hash", "sketch").agg(F.min("doc_id").alias("id")))
+    sets = stored(
+        named.groupBy("set_hash", "sketch").agg(F.min("doc_id").alias("id")).withColumn("brief", brief(F.col("sketch")))
+    )
 
     rows = grown(sets.select("id", "sketch"), similarity, STEP, trees)
-    shared = rows.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = stored(rows.join(shared, "node"))
-    stars = members.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = stored(confirmed(stars, sets, docs, size, similarity))
-
-    classes = stored(connected_components(links))
-    open_ = members.where("n > 2").select("node", "id").distinct()
-    pairs = []
+    members = stored(rows.join(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node"))
+    links, classes = None, sets.select("id", F.col("id").alias("component_id"))
+    for _ in range(ROUNDS):
+        found = stored(confirmed(nearest(likely(leading(members, classes), sets, similarity)), docs, size, similarity))
+        if links is not None and found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        classes = stored(connected_components(links))
+    open_ = members.where("n > 2").select("node", "id")
+    listed, crowded = [], []
     for level in range(STEP, LEVELS + 1, STEP):
         labelled = stored(
             open_.join(classes, "id", "left").select("node", "id", F.coalesce("component_id", "id").alias("class"))
         )
         per_class = labelled.groupBy("node", "class").agg(F.count("*").alias("n"))
-        mixed_ = per_class.groupBy("node").agg(
-            F.sum("n").alias("n"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("comparisons")
+        nodes = per_class.groupBy("node").agg(
+            F.sum("n").alias("n"),
+            (F.sum("n") - F.max("n")).alias("others"),
+            F.max_by("class", "n").alias("largest"),
+            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("comparisons"),
         )
         few = (F.col("comparisons") <= COMPARISONS * F.col("n")) | F.lit(level == LEVELS)
-        sized = stored(mixed_.where("comparisons > 0").select("node", few.alias("few")))
+        sized = stored(nodes.where("comparisons > 0").withColumn("few", few))
         small = labelled.join(sized.where("few"), "node")
-        left, right = small.select("node", F.col("id").alias("a"), F.col("class").alias("x")), small.select(
-            "node", F.col("id").alias("b"), F.col("class").alias("y")
-        )
-        pairs.append(left.join(right, "node").where("x < y").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+        sparse = F.col("comparisons") <= LISTED * F.col("n")
+        crowded.append(small.where(~sparse))
+        left, right = (small.where(sparse).select("node", F.col("id").alias(i), F.col("class").alias(c)) for i, c in ("ax", "by"))
+        pairs = left.join(right, "node").where("x < y")
+        listed.append(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
         large = sized.where("not few")
         if large.isEmpty():
             break
         rows = labelled.join(large, "node").select("node", "id").join(sets.select("id", "sketch"), "id")
         open_ = grown(rows, similarity, STEP).distinct()
-    more = confirmed(reduce(DataFrame.unionByName, pairs).distinct().join(stars, ["a", "b"], "left_anti"), sets, docs, size, similarity)
+    pairs = likely(reduce(DataFrame.unionByName, listed).distinct(), sets, similarity)
+    more = confirmed(pairs, docs, size, similarity).unionByName(
+        compared(reduce(DataFrame.unionByName, crowded), docs, size, similarity)
+    )
 
     found = connected_components(links.unionByName(more))
     final = sets.join(found, "id", "left").select("set_hash", F.coalesce("component_id", "id").alias("component_id"))
