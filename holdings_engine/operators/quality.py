@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdings_engine import KEYS, MEASURES
 from holdings_engine.functions.numeric import to_number
+from holdings_engine.sources.csv_files import MISSING_TOKENS
 
 
 def numeric_coercion_failures(holdings: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
@@ -79,3 +80,22 @@ def enrich_fanout(holdings: DataFrame, locations: DataFrame) -> DataFrame:
     keys = holdings.select("row_id", *KEYS)
     condition = [keys[k].eqNullSafe(repeated[f"__loc_{k}"]) for k in KEYS]
     return keys.join(repeated, condition, "inner").select("row_id", "matches")
+
+
+def faulty_lines(holdings: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """The holdings lines that lose a measure as a number or repeat an earlier line, with their ``reasons``.
+
+    A measure is lost when its text is neither a number nor one of the usual spellings of a missing value.  Lines
+    are compared by a SHA-256 of all columns but ``row_id``, so a group of repeated lines costs one row per task.
+    """
+    # The length in front of each text keeps neighbouring columns and nulls apart.
+    parts = [F.col(f"`{c}`").cast("string") for c in holdings.columns if c != "row_id"]
+    line = F.sha2(F.concat(*(F.coalesce(F.concat(F.length(p), F.lit(":"), p), F.lit("-")) for p in parts)), 256)
+    firsts = holdings.groupBy(line.alias("line")).agg(F.min("row_id").alias("row_id"))
+    firsts = firsts.select("row_id", F.lit(True).alias("__first"))
+    lost = [
+        F.when(~F.col(m).isin(*MISSING_TOKENS) & to_number(holdings, m).isNull(), F.lit(m)) for m in measures
+    ]
+    repeated = F.when(F.col("__first").isNull(), F.lit("repeated"))
+    judged = holdings.join(firsts, "row_id", "left").withColumn("reasons", F.concat_ws(", ", *lost, repeated))
+    return judged.where("reasons <> ''").select(*holdings.columns, "reasons")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from holdings_engine.operators import allocation
 from holdings_engine.operators.enrich import enrich_holdings
 from holdings_engine.operators.ordering import ascending, with_position
+from holdings_engine.operators.quality import faulty_lines
 from holdings_engine.plans.geocode import RUN_BUDGET, fill_location_cache
 from holdings_engine.schemas import COUNTRY_SUMMARY_SCHEMA, SECTOR_SUMMARY_SCHEMA
 from holdings_engine.session import work_dir
@@ -59,6 +60,24 @@ def extract_job(spark: SparkSession, export_path: str, snapshot_path: str, cache
     return fill_location_cache(spark, holdings, cache_path, replies, budget)
 
 
+def quarantine_holdings(spark: SparkSession, holdings: DataFrame, clean_path: str, faulty_path: str) -> DataFrame:
+    """Store the clean lines as one table and the faulty ones, with their reasons, as another.
+
+    Every line is in exactly one of them, unchanged.  Returns ``row_id`` and ``reasons`` of the faulty lines.
+    """
+    faulty_lines(holdings).write.mode("overwrite").parquet(faulty_path)
+    faulty = spark.read.parquet(faulty_path)
+    holdings.join(faulty.select("row_id"), "row_id", "left_anti").select(holdings.columns).write.mode("overwrite").parquet(clean_path)
+    return faulty.select("row_id", "reasons")
+
+
+def holdings_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_dir(spark, "quarantine")
+    return quarantine_holdings(
+        spark, read_holdings(spark, folder), os.path.join(base, "clean"), os.path.join(base, "faulty")
+    )
+
+
 def store_summaries(sector: DataFrame, country: DataFrame, folder: str) -> None:
     """Store both summaries as single Parquet files in key order, null key last."""
     for name, summary, key in ((SECTOR_SUMMARY, sector, "Sector"), (COUNTRY_SUMMARY, country, "Country")):

@@ -9,7 +9,7 @@ from holdings_engine import MEASURES
 from holdings_engine.functions.numeric import coerce_measures
 from holdings_engine.functions.text import location_key as key_text
 from holdings_engine.functions.text import strip_white_space
-from holdings_engine.operators import allocation, cities, drilldown, enrich, quality
+from holdings_engine.operators import allocation, cities, drilldown, enrich, places, quality
 from holdings_engine.operators.enrich import derive_metrics
 from holdings_engine.sources.tables import read_holdings, read_locations
 
@@ -79,6 +79,16 @@ def sector_summary_in_country(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.sector_summary_in_country(enriched, busiest_country(enriched))
 
 
+def place_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return places.place_directory(read_holdings(spark, folder), read_locations(spark, folder))
+
+
+def metro_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """All holdings headquartered within 50 km of each city on the map."""
+    centres = cities.city_exposure(enriched_rows(spark, folder))
+    return places.metro_exposure(centres, read_holdings(spark, folder), read_locations(spark, folder))
+
+
 def geocode_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.geocode_coverage(enriched_rows(spark, folder))
 
