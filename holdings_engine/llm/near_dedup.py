@@ -19,13 +19,13 @@ from holdings_engine.llm.tables import stored, texts
 COORDINATES = 128
 FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 # Levels branched before nodes are counted, each time, and at most.
-STEP, LEVELS = 3, 15
+STEP, LEVELS = 3, 9
 # A node is compared exhaustively when that takes at most so many comparisons per member.
 COMPARISONS = 16
 # Nodes with at most so many comparisons per member list their pairs; others are compared in blocks of so many members.
 LISTED, BLOCK = 2, 500
-# Times that members of a node are compared with a leader, and full sets with the leaders of the most similar sketches.
-ROUNDS, NEAREST = 3, 3
+# Leaders that a document's full set is compared with, those with the most similar sketches.
+NEAREST = 3
 # Shingle sets that a task remembers while it confirms pairs.
 REMEMBERED = 4000
 
@@ -237,19 +237,6 @@ def compared(members: DataFrame, docs: DataFrame, size: int, similarity: float)
     return every.unionByName(others).join(sets, "id").groupBy("node", "x", "y").applyInArrow(links, "a long, b long")
 
 
-def leading(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of each member and one of its node's largest class, unless it belongs to that class.
-
-    Nodes draw different members of a class.  Of classes of one size the smallest id's counts as the largest.
-    """
-    labelled = members.join(classes, "id", "left").select("node", "id", F.coalesce("component_id", "id").alias("class"))
-    drawn = F.min_by("id", F.xxhash64("node", "id")).alias("leader")
-    per_class = labelled.groupBy("node", "class").agg(F.count("*").alias("n"), drawn)
-    first = F.max_by(F.struct("leader", F.col("class").alias("largest")), F.struct("n", -F.col("class"))).alias("first")
-    led = labelled.join(per_class.groupBy("node").agg(first), "node").where(F.col("class") != F.col("first.largest"))
-    return led.select(F.col("id").alias("a"), F.col("first.leader").alias("b")).distinct()
-
-
 def nearest(pairs: DataFrame) -> DataFrame:
     """Of the pairs of each ``a``, those with the most similar sketches."""
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("same"), "b"))
@@ -275,8 +262,7 @@ def near_duplicates(
 
     Large groups of near copies cannot be branched apart.  Links found so far give classes, and only members of
     different classes are compared, as other links could not change the result.  Before all such members
-    of a node are, each is compared with a member of the node's largest class, in a few rounds that soon gather
-    a group of near copies in one class.
+    of a node are, each is compared with the node's leader, which gathers most of such a group in one class.
     """
     docs = texts(docs, doc_id, text)
     sketched = stored(sketches(docs, size))
@@ -286,14 +272,11 @@ def near_duplicates(
     )
 
     rows = grown(sets.select("id", "sketch"), similarity, STEP, trees)
-    members = stored(rows.join(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node"))
-    links, classes = None, sets.select("id", F.col("id").alias("component_id"))
-    for _ in range(ROUNDS):
-        found = stored(confirmed(nearest(likely(leading(members, classes), sets, similarity)), docs, size, similarity))
-        if links is not None and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        classes = stored(connected_components(links))
+    shared = rows.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    members = stored(rows.join(shared, "node"))
+    stars = members.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    links = stored(confirmed(nearest(likely(stars, sets, similarity)), docs, size, similarity))
+    classes = stored(connected_components(links))
     open_ = members.where("n > 2").select("node", "id")
     listed, crowded = [], []
     for level in range(STEP, LEVELS + 1, STEP):
