@@ -62,19 +62,19 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_hash binary, sketch binary")
 
 
-def branched(node: np.ndarray, sketch: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The children of each row's node that the row goes to, and the number of the row.
+def branched(node: np.ndarray, row: np.ndarray, sketch: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The children of each node that its member goes to, and the member's row in ``sketch``.
 
     A node chooses one coordinate, and a second one so often that it chooses ``1 / similarity`` on average.  Members
     with the same minwise hash there go on together.  Two documents of that similarity then meet again in
     one child on average, however deep the tree gets.
     """
     second = np.flatnonzero((mixed(node ^ np.uint64(2)) >> np.uint64(11)).astype(float) / 2**53 < 1 / similarity - 1)
-    row = np.r_[np.arange(len(node)), second]
-    turn = np.r_[np.ones(len(node), np.uint64), np.full(len(second), 3, np.uint64)]
-    choice = mixed(node[row] + turn) % np.uint64(COORDINATES)
+    node, row = np.r_[node, node[second]], np.r_[row, row[second]]
+    turn = np.r_[np.ones(len(node) - len(second), np.uint64), np.full(len(second), 3, np.uint64)]
+    choice = mixed(node + turn) % np.uint64(COORDINATES)
     value = sketch[row, choice.astype(np.int64)].astype(np.uint64)
-    return mixed(mixed(node[row] + turn) ^ mixed(value + (choice << np.uint64(32)))), row
+    return mixed(mixed(node + turn) ^ mixed(value + (choice << np.uint64(32)))), row
 
 
 def brief(sketch: Column) -> Column:
@@ -87,20 +87,34 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), COORDINATES)
 
 
-def grown(rows: DataFrame, similarity: float, levels: int, trees: int = 0) -> DataFrame:
-    """``node, id`` after branching further; with ``trees``, from as many new roots that hold all rows."""
+def further_subtrees(similarity: float) -> int:
+    """Independent subtrees into which a node too crowded to be compared is branched.
+
+    The lower the similarity, the more often a pair at the threshold is parted on its way down.
+    """
+    return 2 if similarity >= 0.85 else 3
+
+
+def replanted(node: np.ndarray, subtrees: int) -> tuple[np.ndarray, np.ndarray]:
+    """The roots of ``subtrees`` independent trees below each row's node, and the number of the row."""
+    turn = np.repeat(np.arange(1, subtrees + 1, dtype=np.uint64), len(node))
+    return mixed(np.tile(node, subtrees) + turn), np.tile(np.arange(len(node)), subtrees)
+
+
+def grown(rows: DataFrame, similarity: float, levels: int, subtrees: int) -> DataFrame:
+    """``node, id`` after branching by so many levels in each subtree of every node.
+
+    ``rows`` has ``id, sketch`` and the list ``nodes`` that the id is in, so that a sketch is sent only once.
+    """
 
     def grow(batches):
-        for batch in batches:
-            sketch = matrix(batch.column("sketch"))
-            row = np.tile(np.arange(len(sketch)), trees or 1)
-            if trees:
-                node = mixed(np.repeat(np.arange(1, trees + 1, dtype=np.uint64), len(sketch)))
-            else:
-                node = batch.column("node").to_numpy().view(np.uint64)
+        for batch in (b.slice(k, 1000) for b in batches for k in range(0, b.num_rows, 1000)):
+            sketch, nodes = matrix(batch.column("sketch")), batch.column("nodes")
+            member = np.repeat(np.arange(len(sketch)), pa.compute.list_value_length(nodes).to_numpy())
+            node, entry = replanted(nodes.flatten().to_numpy().view(np.uint64), subtrees)
+            row = member[entry]
             for _ in range(levels):
-                node, kept = branched(node, sketch[row], similarity)
-                row = row[kept]
+                node, row = branched(node, row, sketch, similarity)
             yield pa.RecordBatch.from_pydict({"node": node.view(np.int64), "id": batch.column("id").take(pa.array(row))})
 
     return rows.mapInArrow(grow, "node long, id long")
@@ -257,8 +271,9 @@ def near_duplicates(
     ``, kept`` (whether that is the row's own id).  Texts without words, null ones included, are linked with nothing.
 
     Equal sets are collapsed first.  Every tree branches the others by chosen minwise hashes until few
-    share a node, and small nodes are compared exhaustively.  A pair at the threshold is missed by one tree with
-    a probability of about 0.3 to 0.5, and by all of them with less than 0.001.
+    share a node, and small nodes are compared exhaustively.  A pair at the threshold is lost on one path more often
+    the deeper it gets, so crowded nodes go on in several subtrees.  With ten trees and a similarity of 0.8 or more,
+    all of them together miss such a pair with a probability under 0.001 at any depth.
 
     Large groups of near copies cannot be branched apart.  Links found so far give classes, and only members of
     different classes are compared, as other links could not change the result.  Before all such members
@@ -271,7 +286,7 @@ def near_duplicates(
         named.groupBy("set_hash", "sketch").agg(F.min("doc_id").alias("id")).withColumn("brief", brief(F.col("sketch")))
     )
 
-    rows = grown(sets.select("id", "sketch"), similarity, STEP, trees)
+    rows = grown(sets.select(F.array(F.lit(0).cast("long")).alias("nodes"), "id", "sketch"), similarity, STEP, trees)
     shared = rows.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = stored(rows.join(shared, "node"))
     stars = members.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
@@ -301,8 +316,9 @@ def near_duplicates(
         large = sized.where("not few")
         if large.isEmpty():
             break
-        rows = labelled.join(large, "node").select("node", "id").join(sets.select("id", "sketch"), "id")
-        open_ = grown(rows, similarity, STEP).distinct()
+        nodes_of = labelled.join(large, "node").groupBy("id").agg(F.collect_list("node").alias("nodes"))
+        rows = nodes_of.join(sets.select("id", "sketch"), "id")
+        open_ = grown(rows, similarity, STEP, further_subtrees(similarity)).distinct()
     pairs = likely(reduce(DataFrame.unionByName, listed).distinct(), sets, similarity)
     more = confirmed(pairs, docs, size, similarity).unionByName(
         compared(reduce(DataFrame.unionByName, crowded), docs, size, similarity)

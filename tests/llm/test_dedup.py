@@ -104,6 +104,25 @@ def test_near_copies_match_all_pairs(docs, size, similarity):
     }
 
 
+@pytest.mark.parametrize("similarity", [0.85, 0.8])
+def test_pairs_at_the_threshold_meet_in_the_deepest_nodes(spark, similarity):
+    # Made-up sketches: row 2k and row 2k + 1 agree in each minwise hash with the probability ``similarity``.
+    rng = np.random.default_rng(6)
+    left = rng.integers(0, 2**32, (6000, near_dedup.COORDINATES), dtype=np.uint32)
+    right = np.where(rng.random(left.shape) < similarity, left, left ^ 1)
+    sketches = np.stack([left, right], 1).reshape(-1, near_dedup.COORDINATES)
+    sets = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(sketches)], "id long, sketch binary").cache()
+    # Every pair has roots of its own, as pairs of one root share its choices.
+    rows, subtrees = sets.withColumn("nodes", F.array(F.xxhash64(F.floor(F.col("id") / 2)))), 10
+    for _ in range(0, near_dedup.LEVELS, near_dedup.STEP):
+        nodes = near_dedup.grown(rows, similarity, near_dedup.STEP, subtrees)
+        both = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+        shared = nodes.join(both, "node").groupBy("id").agg(F.collect_list("node").alias("nodes"))
+        rows, subtrees = shared.join(sets, "id"), near_dedup.further_subtrees(similarity)
+    met = both.select(F.floor(F.col("first") / 2)).distinct().count()
+    assert met >= 0.998 * len(left)
+
+
 def repeated(docs, tokens, length):
     """Which tokens an earlier window of the same content covers."""
     seen, out = set(), {}
