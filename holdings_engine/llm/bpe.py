@@ -24,6 +24,8 @@ FILE = "word_bpe_49k.json"
 # Words a Python process remembers, and symbols whose trees are worked on together.
 REMEMBERED, TOGETHER = 400_000, 1 << 18
 NONE = np.int64(1) << 62
+# Bytes from which a word is merged alone.
+LONG = 1 << 12
 
 
 def byte_symbols() -> list[str]:
@@ -50,6 +52,10 @@ class Merger:
         self.result = np.array([vocab[a + b] for a, b in pairs], np.int64)
         self.first = np.array([vocab[s] for s in byte_symbols()], np.int64)
         self.last = np.array([vocab[s + WORD_END] for s in byte_symbols()], np.int64)
+        # Whether no merge can make a pair of a lower rank than its own, as in learned vocabularies.
+        made = np.full(max(vocab.values()) + 1, -1)
+        made[self.result] = np.arange(len(pairs))
+        self.rising = bool((np.maximum(made[keys >> 32], made[keys & 0xFFFFFFFF]) < np.arange(len(pairs))).all())
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.tokens = {i: s for s, i in (vocab | self.special).items()}
 
@@ -64,12 +70,15 @@ class Merger:
 
         Every word has a segment tree over its adjacent pairs.  A leaf holds the pair's rank and place, so the
         root is the leftmost pair of the lowest rank.  A merge changes three leaves and their paths to the root.
-        Words with trees of one size are worked on together, until no root has a pair left.
+        Words with trees of one size are worked on together, until no root has a pair left.  Long words have no
+        tree if ranks only rise: all their pairs of the lowest rank are then merged at once.
         """
         out: list[np.ndarray] = [np.empty(0, np.int32)] * len(words)
         by_size: dict[int, list[int]] = {}
         for i, word in enumerate(words):
-            if word:
+            if len(word) >= LONG and self.rising:
+                out[i] = self._merge_long(word)
+            elif word:
                 by_size.setdefault(max(1, (len(word) - 1).bit_length()), []).append(i)
         for levels, members in by_size.items():
             step = max(1, TOGETHER >> levels)
@@ -79,6 +88,25 @@ class Merger:
                     out[i] = ids
         return out
 
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        symbol = np.r_[self.first[np.frombuffer(word, np.uint8)], -1]
+        symbol[-2] = self.last[word[-1]]
+        rank = np.r_[self.ranks(symbol[:-1], symbol[1:]), NONE]
+        while (lowest := rank.min()) < NONE:
+            left = np.flatnonzero(rank == lowest)
+            # In a run of one symbol pairs overlap, and every other one is merged.
+            new = np.r_[True, np.diff(left) != 1]
+            turn = np.arange(len(left))
+            left = left[(turn - np.flatnonzero(new)[np.cumsum(new) - 1]) % 2 == 0]
+            symbol[left] = self.result[lowest]
+            kept = np.ones(len(symbol), bool)
+            kept[left + 1] = False
+            symbol, rank = symbol[kept], rank[kept]
+            left -= np.arange(len(left))
+            for at in (left, np.maximum(left - 1, 0)):
+                rank[at] = self.ranks(symbol[at], symbol[at + 1])
+        return symbol[:-1].astype(np.int32)
+
     def _merge_equal(self, words: list[bytes], levels: int) -> list[np.ndarray]:
         size, n = 1 << levels, len(words)
         lengths = np.array([len(w) for w in words])
@@ -92,7 +120,7 @@ class Merger:
         ahead = np.tile(np.arange(-1, size), (n, 1))
         rank = self.ranks(symbol[:, :-1], symbol[:, 1:])
         tree = np.full((n, 2 * size), NONE)
-        tree[:, size:] = np.where(rank < NONE, rank << 24 | np.arange(size), NONE) if levels < 24 else NONE
+        tree[:, size:] = np.where(rank < NONE, rank << 32 | np.arange(size), NONE)
         for k in range(levels - 1, -1, -1):
             low = 1 << k
             tree[:, low : 2 * low] = np.minimum(tree[:, 2 * low : 4 * low : 2], tree[:, 2 * low + 1 : 4 * low : 2])
@@ -107,21 +135,21 @@ class Merger:
         row = np.flatnonzero(tree[:, 1] < NONE)
         while len(row):
             root = tree[row, 1]
-            left = root & 0xFFFFFF
+            left = root & 0xFFFFFFFF
             gone = after[row, left]
             right = after[row, gone]
-            symbol[row, left] = self.result[root >> 24]
+            symbol[row, left] = self.result[root >> 32]
             symbol[row, gone] = -1
             after[row, left] = right
             ahead[row, right] = left
             put(row, gone, np.full(len(row), NONE))
             new = self.ranks(symbol[row, left], symbol[row, right])
-            put(row, left, np.where(new < NONE, new << 24 | left, NONE))
+            put(row, left, np.where(new < NONE, new << 32 | left, NONE))
             earlier = ahead[row, left]
             has = earlier >= 0
             r, e = row[has], earlier[has]
             new = self.ranks(symbol[r, e], symbol[r, left[has]])
-            put(r, e, np.where(new < NONE, new << 24 | e, NONE))
+            put(r, e, np.where(new < NONE, new << 32 | e, NONE))
             row = row[tree[row, 1] < NONE]
         kept = symbol >= 0
         return np.split(symbol[kept].astype(np.int32), np.cumsum(kept.sum(1))[:-1])

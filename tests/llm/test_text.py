@@ -45,6 +45,20 @@ def test_word_ids_and_decoded_texts_equal_the_library(docs):
         assert r.decoded == reference.decode(ids, skip_special_tokens=False)
 
 
+def test_words_of_any_length_are_merged():
+    model = bpe.merger(os.path.join(os.environ["TOKENIZER_DIR"], bpe.FILE))
+    # A control character is part of no merge, so only the end of this made-up word has pairs.
+    filler, end = b"\x01" * (1 << 24), b"there"
+    (ids,) = model.merged([filler + end])
+    assert (ids[: len(filler)] == model.first[1]).all()
+    assert ids[len(filler) :].tolist() == model.merged([end])[0].tolist()
+    rng = random.Random(8)
+    for letters in ("acgt", "a", "ab", "etaoinshrdlu", "日本語é"):
+        word = "".join(rng.choices(letters, k=20_001))
+        expected = library(bpe.FILE).encode(word, add_special_tokens=False).ids
+        assert model.merged([word.encode()])[0].tolist() == expected
+
+
 def test_packed_pieces_hold_every_token_once(docs):
     reference, size = library("byte_bpe_50k.json"), 64
     rows = packing.packed(docs, size=size).collect()
