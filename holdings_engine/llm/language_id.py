@@ -115,10 +115,10 @@ class Model:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The label with the highest mean probability over the words of each text, and that mean."""
-        found, owner = self.probabilities(texts)
-        count = np.bincount(owner, minlength=len(texts))
-        if not self.labels or not len(owner):
+        found, owner = self.probabilities(texts) if self.labels else ([], [])
+        if not len(owner):
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
+        count = np.bincount(owner, minlength=len(texts))
         sums = np.stack([np.bincount(owner, found[:, k], len(texts)) for k in range(len(self.labels))], 1)
         best = sums.argmax(1)
         means = np.clip(sums[np.arange(len(texts)), best] / np.maximum(count, 1), 0, 1)
@@ -145,7 +145,9 @@ def fit(samples: list[tuple[str, str]], passes: int = 6, chain: int = 48, piece:
 
     Labels hold for whole texts, while a text to be labelled may change its language.  Training chains are
     therefore joined from pieces of ``piece`` words of random texts, which also teaches the transitions.
+    Texts without letters teach nothing; if there are no others, the model has no labels.
     """
+    samples = [(text, label) for text, label in samples if any(map(str.isalpha, text))]
     labels = sorted({label for _, label in samples})
     weights, moves = np.zeros((SLOTS, len(labels)), np.float32), np.zeros((len(labels), len(labels)))
     if not labels:
@@ -202,7 +204,7 @@ def predicted(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str =
     """The language of every whole text: ``doc_id, lang_pred, score``.
 
     ``score`` is the mean probability of that language over the words.  A text that is null or has no letter gives
-    ``und`` and 0.  With ``carry``, ``text`` and the struct ``rest`` of the other columns follow.
+    ``und`` and 0, and so does every text if the model has no labels.  With ``carry``, ``text`` and the struct ``rest`` of the other columns follow.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -148,6 +148,17 @@ def test_a_text_that_changes_its_language_is_labelled_word_by_word(spark):
     assert [r.lang_pred for r in language_id.predicted(rows, model).orderBy("doc_id").collect()] == ["und", "und", "de"]
 
 
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_texts_with_letters_stay_if_no_language_can_be_learned(spark, lang):
+    rows = [(1, "words without a label", None), (2, "12 !", lang), (3, None, "en"), (4, "日本語", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.learned(docs, F.lit(True))
+    assert {(r.lang_pred, r.score) for r in language_id.predicted(docs, model).collect()} == {("und", 0.0)}
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[3]]
+
+
 def test_pipeline_on_odd_tables(spark):
     pieces = corpus_pipeline.run(spark, tables_dir("odd"))
     ids = [r.doc_id for r in pieces.select("doc_id").distinct().collect()]
