@@ -12,9 +12,11 @@ from holdings_engine.llm import (
     language_id,
     near_dedup,
     packing,
+    quality_ranking,
     substring_dedup,
     suffix_array,
     token_counts,
+    whitening,
 )
 from holdings_engine.llm.tables import read
 
@@ -77,3 +79,16 @@ def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.98."""
     return embedding_dedup.similar_vectors(read(spark, sf_dir, "embeddings"), cosine=0.98)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the eight leading principal components of all of them, each with variance one."""
+    return whitening.principal_components(read(spark, sf_dir, "embeddings"), components=8, scale=1024, offset=100_000)
+
+
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document; a third of the documents, chosen by a checksum of the id, teach nothing."""
+    docs, labels = read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = quality_ranking.scored(docs, quality_ranking.learned(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", F.col("good").cast("int").alias("predicted"))
