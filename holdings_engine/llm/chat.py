@@ -46,7 +46,7 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
     looked-up distances then list every ancestor exactly once.  Paths are ranked by their mean score,
     best first, then by leaf; ``per_tree`` keeps that many of each tree, and None keeps all.  A
     message whose parent is missing is a root.  Messages that reply to each other in a circle have no
-    root and are on no path.
+    root and are on no path, nor are messages without a ``tree_id``.
     """
     nodes = stored(messages.select("tree_id", "message_id", "parent_id", "score"))
     present = nodes.select("tree_id", F.col("message_id").alias("up")).distinct()
@@ -70,7 +70,8 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
         higher = paths.join(steps[k], ["tree_id", "message_id"]).select(
             "tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("above") + 2**k).alias("above")
         )
-        paths = paths.unionByName(higher)
+        # Each round reads the paths twice, so they are stored, or the plan would double with every round.
+        paths = stored(paths.unionByName(higher))
     if per_tree is None:
         return paths
     scored = paths.join(nodes, ["tree_id", "message_id"]).groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("mean"))
