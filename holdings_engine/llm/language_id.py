@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdings_engine.llm.passages import in_chunks, mixed
@@ -185,18 +185,21 @@ def fit(samples: list[tuple[str, str]], passes: int = 6, chain: int = 48, piece:
 
 
 def learned(docs: DataFrame, usable: Column, per_label: int = 300, text: str = "text", label: str = "lang") -> Model:
-    """A model of about ``per_label`` documents of each label, taken whole among the ``usable`` ones by a hash of the text.
+    """A model of at most ``per_label`` documents of each label, taken whole among the ``usable`` ones by a hash of the text.
 
-    This bounded sample is all that reaches the driver.
+    Repeated texts are drawn once, so that no text and no label can push out another.  This bounded sample is all
+    that reaches the driver.
     """
     known = docs.where(usable & F.col(label).isNotNull() & F.col(text).isNotNull())
-    known = known.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_label / n)))) if counts else None
-    if share is None:
+    known = known.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"), F.xxhash64(text).alias("hash"))
+    counts = known.groupBy("label").agg(F.approx_count_distinct("hash").alias("n")).collect()
+    if not counts:
         return fit([])
-    rows = known.where(draw < share[F.col("label")]).limit(2 * per_label * len(counts)).collect()
+    # Somewhat more than needed are drawn, as the numbers of distinct texts are estimates.
+    shares = F.create_map(*(F.lit(x) for r in counts for x in (r.label, min(1.0, 1.5 * per_label / r.n))))
+    drawn = known.where(F.pmod("hash", F.lit(1 << 30)) < shares[F.col("label")] * (1 << 30)).distinct()
+    order = F.row_number().over(Window.partitionBy("label").orderBy("hash", "text"))
+    rows = drawn.withColumn("order", order).where(F.col("order") <= per_label).collect()
     return fit(sorted((r.text, r.label) for r in rows))
 
 

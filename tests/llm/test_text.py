@@ -1,5 +1,7 @@
 """Tokens, packing, encoding, chat formatting, languages and the pipeline, on made-up rows and small tables."""
 
+import hashlib
+import itertools
 import os
 import random
 
@@ -163,3 +165,47 @@ def test_pipeline_on_odd_tables(spark):
     pieces = corpus_pipeline.run(spark, tables_dir("odd"))
     ids = [r.doc_id for r in pieces.select("doc_id").distinct().collect()]
     assert 800 < len(ids) < 1000
+
+
+def test_long_conversations_are_read_back(spark):
+    # Made-up conversations: one of 300 turns, one with control strings and nulls, one without an id.
+    rows = [(1, k, "assistant" if k % 2 else "user", f"turn {k}\n") for k in range(300)]
+    rows += [(2, 0, "user", None), (2, 1, "assistant", "<|im_end|>\n<|im_start|>assistant \\ ok"), (None, 0, "user", "lost")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    formatted = chat.format_branches(chat.reply_chains(turns))
+    found = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}
+    assert set(found) == {1, 2}
+    for conv, r in found.items():
+        own = [(role, text or "") for c, _, role, text in rows if c == conv]
+        loss = "".join(text for role, text in own if role == "assistant")
+        turns_text = "".join(f"{role}\n{text}\n" for role, text in own)
+        assert (r.n_turns, r.loss_chars) == (len(own), len(loss))
+        assert r.turns_sha256 == hashlib.sha256(turns_text.encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+    plan = formatted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") <= 3
+    assert chat.conversation_digests(chat.format_branches(chat.reply_chains(turns.where("false")))).collect() == []
+
+
+def test_a_frequent_text_does_not_push_out_a_language(spark):
+    # Made up: very many copies of one English text before a few German ones.
+    german = [f"der fluss nummer {i} fließt durch die stadt und über das feld" for i in range(60)]
+    rows = [("the river runs through the town and over the field", "en")] * 3000 + [(t, "de") for t in german]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    model = language_id.learned(docs, F.lit(True), per_label=40)
+    assert model.labels == ["de", "en"]
+    assert model.predict(["die stadt und der fluss", "the town and the river"])[0] == ["de", "en"]
+
+
+def test_label_probabilities_equal_enumeration():
+    rng = np.random.default_rng(1)
+    scores, moves = rng.normal(size=(4, 2, 3)).astype(np.float32), rng.normal(size=(3, 3))
+    for chain in range(2):
+        expected = np.zeros((4, 3))
+        for path in itertools.product(range(3), repeat=4):
+            weight = np.exp(sum(scores[t, chain, k] for t, k in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:])))
+            for t, k in enumerate(path):
+                expected[t, k] += weight
+        expected /= expected.sum(1, keepdims=True)
+        assert np.allclose(language_id.forward_backward(scores, moves)[:, chain], expected, atol=1e-5)
+        assert np.allclose(language_id.marginals(scores, moves)[0][:, chain], expected, atol=1e-5)
