@@ -10,13 +10,16 @@ read each panel without touching the holdings again.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdings_engine.functions.text import location_key
 from holdings_engine.operators import allocation, cities, drilldown
 from holdings_engine.plans.jobs import COUNTRY_SUMMARY, ENRICHED, SECTOR_SUMMARY, transform_job_on_tables
+from holdings_engine.plans.portfolio import default_drilldown
 from holdings_engine.session import checkpoint_dir, work_dir
 
 
@@ -62,6 +65,67 @@ def refresh_dashboard(spark: SparkSession, stored_folder: str, out_folder: str)
     return reduce(DataFrame.unionByName, counts)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What a user picked: a country (None for all), a sector and company of it, and the map's sector (None for all)."""
+
+    country: str | None
+    sector: str | None
+    symbol: str | None
+    map_sector: str | None
+
+
+def default_selection(enriched: DataFrame) -> Selection:
+    """The busiest country, its busiest sector and the first symbol there; the map shows that sector."""
+    country, sector = default_drilldown(enriched)
+    symbol = drilldown.first_value(enriched, "Symbol", Country=country, Sector=sector)
+    return Selection(country, sector, symbol, sector)
+
+
+PANEL_SCHEMA = (
+    "panel string, position bigint, label string, lat double, lon double, "
+    "total_marketcap double, total_weight double, num_companies bigint"
+)
+# What a company's card shows, from top to bottom.
+CARD_LINES = ("name_label", "sector_label", "hq_label", "weight_label", "marketcap_label", "growth_label", "summary")
+
+
+def selection_panels(enriched: DataFrame, chosen: Selection, exposure: DataFrame) -> dict[str, DataFrame]:
+    """Every panel that depends on the selection, one row per item; ``exposure`` holds the map's cities."""
+    place = {"Country": chosen.country}
+    card = drilldown.company_profile(enriched, chosen.country, chosen.sector, chosen.symbol)
+    located = exposure.withColumn("label", location_key(F.col("City"), F.col("State"), F.col("Country")))
+    return {
+        "countries": drilldown.facet_values(enriched, "Country").withColumnRenamed("Country", "label"),
+        "sectors": drilldown.facet_values(enriched, "Sector", **place).withColumnRenamed("Sector", "label"),
+        "symbols": drilldown.facet_values(enriched, "Symbol", **place, Sector=chosen.sector).withColumnRenamed("Symbol", "label"),
+        "card": card.select(F.posexplode(F.array(*CARD_LINES)).alias("line", "label")).select((F.col("line") + 1).alias("position"), "label"),
+        "map": located,
+        "cities": located.drop("lat", "lon"),
+        "centre": exposure.agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon")).where("lat IS NOT NULL").withColumn("position", F.lit(1)),
+    }
+
+
+def store_selection(spark: SparkSession, enriched: DataFrame, chosen: Selection, out_folder: str) -> DataFrame:
+    """Build and store the panels of a selection, each in a folder of its own; returns them as read back.
+
+    The pick list of symbols grows with the holdings, so it is written by as many tasks as numbered it.
+    """
+    checkpoint_dir(spark)
+    exposure = cities.city_exposure(enriched, chosen.map_sector).checkpoint()
+    columns = spark.createDataFrame([], PANEL_SCHEMA)
+    panels = [columns.unionByName(p.withColumn("panel", F.lit(name)).select("panel", *[c for c in columns.columns if c in p.columns]), allowMissingColumns=True)
+              for name, p in selection_panels(enriched, chosen, exposure).items()]
+    reduce(DataFrame.unionByName, panels).write.partitionBy("panel").parquet(out_folder)
+    return spark.read.schema(PANEL_SCHEMA).parquet(out_folder).select(columns.columns)
+
+
+def dashboard_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The panels of the default selection, from the enriched table that the transform job stored."""
+    enriched = transform_job_on_tables(spark, folder)
+    return store_selection(spark, enriched, default_selection(enriched), os.path.join(work_dir(spark, "selection"), "panels"))
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the transform job over a folder's tables, then refresh the panels from its outputs."""
     stored = work_dir(spark, "transform")
