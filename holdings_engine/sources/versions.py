@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The parts of every table.  Names that begin with an underscore are no tables but notes of the writers.
 Tables = dict[str, list[str]]
 
 FOLDER, SUFFIX = "_versions", ".json"
@@ -100,4 +101,4 @@ def load(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:
 
 def snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All tables of the newest version; they stay those of that version when others follow."""
-    return {name: load(spark, root, parts) for name, parts in newest(spark, root)[1].items()}
+    return {name: load(spark, root, parts) for name, parts in newest(spark, root)[1].items() if not name.startswith("_")}

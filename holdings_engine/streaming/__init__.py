@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from holdings_engine import KEYS
 from holdings_engine.functions.numeric import sum0
-from holdings_engine.functions.text import location_key
-from holdings_engine.operators import allocation, cities, geocoding
+from holdings_engine.functions.text import location_key, strip_white_space
+from holdings_engine.operators import allocation, geocoding
 from holdings_engine.operators.enrich import enrich_holdings
-from holdings_engine.operators.ordering import top_k
+from holdings_engine.schemas import LOCATION_SCHEMA
+from holdings_engine.session import checkpoint_dir
+from holdings_engine.sources.location_cache import add_places, started_with
 
 
 # Parts that a frequent value is split into before it is de-duplicated.
@@ -104,16 +107,6 @@ def country_summary_stream(stream: DataFrame, locations: DataFrame) -> DataFrame
     return allocation.country_summary(enrich_holdings(stream, locations))
 
 
-def city_marketcap_stream(stream: DataFrame) -> DataFrame:
-    return cities.city_marketcap(stream)
-
-
-def top_cities_from_totals(totals: DataFrame, n: int = cities.TOP_N) -> DataFrame:
-    """The top cities from current per-city totals, as ``top_cities`` ranks them."""
-    ranked = top_k(totals, cities.city_order(), n)
-    return ranked.withColumn("full_location", location_key(F.col("City"), F.col("State"), F.col("Country")))
-
-
 def headline_increments_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
     """What moves the headline: each symbol, sector and country the first time
     the stream sees it, and every holding's weight.
@@ -156,16 +149,49 @@ def headline_stream(stream: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def new_places_from_replies(replies: DataFrame, locations: DataFrame) -> DataFrame:
-    """Coordinates from good replies for keys the cache does not hold.
+def places_by_key(holdings: DataFrame) -> DataFrame:
+    """Every headquarters place of the holdings with the key that it is looked up by."""
+    places = holdings.select(*KEYS).distinct()
+    return places.withColumn("full_location", strip_white_space(location_key(*[F.col(k) for k in KEYS])))
+
 
-    A reply counts when its status is present and below 400 and its body
-    has first-result coordinates.  Late answers are used like any other:
-    the query keeps no time-based state, so nothing is dropped as late.
+def place_of_key(key: str = "full_location") -> list:
+    """``City, State, Country`` as a lookup key names them; a key of other than three parts is all city."""
+    parts = F.split(key, ", ")
+    named = F.size(parts) == 3
+    city, state, country = (F.when(named & (parts[k] != ""), parts[k]) for k in range(3))
+    return [F.when(named, city).otherwise(F.col(key)).alias("City"), state.alias("State"), country.alias("Country")]
+
+
+def fill_shared_cache(replies: DataFrame, cache_path: str, checkpoint: str, holdings: DataFrame | None = None,
+                      until_done: bool = True) -> StreamingQuery:
+    """Add places to the shared geocode cache as the geocoder's answers arrive.
+
+    An answer counts when its status is present and below 400 and its body has coordinates, however late it comes:
+    the query keeps no time-based state.  It adds every headquarters place of ``holdings`` that its key stands for, or
+    without holdings the place that the key names.  Keys that the cache started with add nothing.  Since a place is added
+    once whoever finds it, other writers may run at the same time, and a micro-batch that is repeated after a
+    stop changes nothing.
     """
-    good = replies.where(F.col("http_status").isNotNull() & (F.col("http_status") < 400))
-    parsed = geocoding.parse_replies(good)
-    return parsed.join(locations.select("full_location").distinct(), "full_location", "left_anti")
+    spark = replies.sparkSession
+    checkpoint_dir(spark)
+    places = places_by_key(holdings).checkpoint() if holdings is not None else None
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        good = batch.where(F.col("http_status").isNotNull() & (F.col("http_status") < 400))
+        answers = geocoding.parse_replies(good)
+        # The batch's few keys are looked for in the cache, not the cache's in the batch.
+        known = started_with(session, cache_path).select("full_location").join(answers, "full_location", "left_semi").distinct()
+        found = answers.join(known, "full_location", "left_anti")
+        if places is None:
+            found = found.select(*place_of_key(), "full_location", "lat", "lon")
+        else:
+            found = found.join(places, "full_location").select([f.name for f in LOCATION_SCHEMA.fields])
+        add_places(session, found, cache_path)
+
+    writer = replies.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return _run(_trigger(writer, until_done).start(), until_done)
 
 
 def append_rows(stream: DataFrame, sink: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
