@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdings_engine import KEYS
+from holdings_engine.functions.numeric import null_if_nan
 from holdings_engine.functions.replies import (
     EMPTY,
     FAILURE,
@@ -362,3 +363,22 @@ def fill_until_done(spark: SparkSession, top: DataFrame, cache: DataFrame, repli
             break
         current = current.unionByName(added.withColumn("added_in_run", F.lit(run)))
     return current
+
+
+def repaired_cache(cache: DataFrame, replies: DataFrame) -> DataFrame:
+    """One row with coordinates per place of the cache, so that the join to it repeats no holding.
+
+    A place is a distinct ``City, State, Country``.  Its coordinates come together from one of its rows, else from a good
+    reply to its key.  A place with neither is left out, to be looked up again.  Every row gets the key by which a
+    later fill finds it.
+    """
+    lat, lon = null_if_nan(F.col("lat")), null_if_nan(F.col("lon"))
+    known = F.when(lat.isNotNull() & lon.isNotNull(), F.struct("lat", "lon"))
+    places = cache.groupBy(*KEYS).agg(F.min(known).alias("stored"))
+    keyed = places.withColumn("full_location", strip_white_space(location_key(*[F.col(k) for k in KEYS])))
+    missing = keyed.where(F.col("stored").isNull()).select("full_location").distinct()
+    judged = classify_replies(replies.join(missing, "full_location", "left_semi")).where(F.col("outcome") == OK)
+    answers = judged.select("full_location", F.struct("lat", "lon").alias("answered"))
+    found = F.coalesce("stored", "answered")
+    joined = keyed.join(answers, "full_location", "left").withColumn("found", found).where(F.col("found").isNotNull())
+    return joined.select(*KEYS, "full_location", "found.lat", "found.lon")

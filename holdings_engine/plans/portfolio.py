@@ -9,7 +9,7 @@ from holdings_engine import MEASURES
 from holdings_engine.functions.numeric import coerce_measures
 from holdings_engine.functions.text import location_key as key_text
 from holdings_engine.functions.text import strip_white_space
-from holdings_engine.operators import allocation, cities, drilldown, enrich, places, quality
+from holdings_engine.operators import allocation, cities, companies, drilldown, enrich, places, quality
 from holdings_engine.operators.enrich import derive_metrics
 from holdings_engine.sources.tables import read_holdings, read_locations
 
@@ -195,3 +195,7 @@ def cache_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return quality.enrich_fanout(read_holdings(spark, folder), read_locations(spark, folder))
+
+
+def company_peers(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.company_peers(read_holdings(spark, folder))

@@ -109,3 +109,22 @@ def add_places(spark: SparkSession, places: DataFrame, path: str) -> None:
         return {**tables, ADDED: [*tables.get(ADDED, []), part]}
 
     versions.update(spark, path, change)
+
+
+def replace_shared_cache(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Make ``rows``, which follow from the cache itself, the whole shared cache.
+
+    Readers see the old or the new rows, and nothing is published if they are the same.  Places that another writer
+    adds in the meantime stay.
+    """
+    tables = versions.newest(spark, path)[1]
+    part = versions.store(as_cache_rows(rows), path, STARTED_WITH)
+    after, before = versions.load(spark, path, [part]), load_location_cache(spark, path)
+    if after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty():
+        return
+
+    def change(now: versions.Tables) -> versions.Tables:
+        later = [p for p in now.get(ADDED, []) if p not in tables.get(ADDED, [])]
+        return {STARTED_WITH: [part], **({ADDED: later} if later else {})}
+
+    versions.update(spark, path, change)

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("holdings", "locations", "geocode_replies", "documents")
+TABLES = ("holdings", "locations", "geocode_replies", "summary_replies", "documents")
 
 
 def tables_dir(scale: str) -> str:
