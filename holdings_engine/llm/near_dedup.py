@@ -26,6 +26,8 @@ COMPARISONS = 16
 LISTED, BLOCK = 2, 500
 # Leaders that a document's full set is compared with, those with the most similar sketches.
 NEAREST = 3
+# Times that a crowded group of near copies gets another leader, before its last members are compared in blocks.
+ROUNDS = 4
 # Shingle sets that a task remembers while it confirms pairs.
 REMEMBERED = 4000
 
@@ -257,6 +259,45 @@ def nearest(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("rank", rank).where(F.col("rank") <= NEAREST)
 
 
+def labelled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node, id`` with the ``class`` that links found so far give."""
+    return members.join(classes, "id", "left").select("node", "id", F.coalesce("component_id", "id").alias("class"))
+
+
+def summarised(rows: DataFrame) -> DataFrame:
+    """Per node: its ``n`` members, the ``largest`` class, ``others`` outside of it and ``comparisons`` between classes."""
+    per_class = rows.groupBy("node", "class").agg(F.count("*").alias("n"))
+    return per_class.groupBy("node").agg(
+        F.sum("n").alias("n"),
+        (F.sum("n") - F.max("n")).alias("others"),
+        F.max_by("class", "n").alias("largest"),
+        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("comparisons"),
+    )
+
+
+def gathered(members: DataFrame, links: DataFrame, sets: DataFrame, docs: DataFrame, size: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """More links, and the classes they give, from further leaders in crowded groups of near copies.
+
+    Branching can't part near copies.  A crowded node with a tenth of its members or more in one class is such a group.
+    Each round, one of those outside that class is compared with all members of other classes than its own.  As
+    the nodes of all trees choose for themselves, a few rounds leave few members outside.
+    """
+    classes = stored(connected_components(links))
+    for _ in range(ROUNDS):
+        rows = stored(labelled(members, classes))
+        groups = summarised(rows).where((F.col("comparisons") > COMPARISONS * F.col("n")) & (10 * (F.col("n") - F.col("others")) >= F.col("n")))
+        open_ = stored(rows.join(groups.select("node", "largest"), "node"))
+        if open_.isEmpty():
+            break
+        leader = F.min_by(F.struct("id", "class"), F.xxhash64("node", "id")).alias("leader")
+        leaders = open_.where(F.col("class") != F.col("largest")).groupBy("node").agg(leader)
+        stars = open_.join(leaders, "node").where(F.col("class") != F.col("leader.class"))
+        pairs = stars.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
+        links = stored(links.unionByName(confirmed(nearest(likely(pairs, sets, similarity)), docs, size, similarity)))
+        classes = stored(connected_components(links))
+    return links, classes
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -277,7 +318,7 @@ def near_duplicates(
 
     Large groups of near copies cannot be branched apart.  Links found so far give classes, and only members of
     different classes are compared, as other links could not change the result.  Before all such members
-    of a node are, each is compared with the node's leader, which gathers most of such a group in one class.
+    of a node are, each is compared with leaders of the node, which gather most of such a group in one class.
     """
     docs = texts(docs, doc_id, text)
     sketched = stored(sketches(docs, size))
@@ -291,23 +332,15 @@ def near_duplicates(
     members = stored(rows.join(shared, "node"))
     stars = members.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     links = stored(confirmed(nearest(likely(stars, sets, similarity)), docs, size, similarity))
-    classes = stored(connected_components(links))
+    links, classes = gathered(members.where("n > 2").select("node", "id"), links, sets, docs, size, similarity)
     open_ = members.where("n > 2").select("node", "id")
     listed, crowded = [], []
     for level in range(STEP, LEVELS + 1, STEP):
-        labelled = stored(
-            open_.join(classes, "id", "left").select("node", "id", F.coalesce("component_id", "id").alias("class"))
-        )
-        per_class = labelled.groupBy("node", "class").agg(F.count("*").alias("n"))
-        nodes = per_class.groupBy("node").agg(
-            F.sum("n").alias("n"),
-            (F.sum("n") - F.max("n")).alias("others"),
-            F.max_by("class", "n").alias("largest"),
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("comparisons"),
-        )
+        rows = stored(labelled(open_, classes))
+        nodes = summarised(rows)
         few = (F.col("comparisons") <= COMPARISONS * F.col("n")) | F.lit(level == LEVELS)
         sized = stored(nodes.where("comparisons > 0").withColumn("few", few))
-        small = labelled.join(sized.where("few"), "node")
+        small = rows.join(sized.where("few"), "node")
         sparse = F.col("comparisons") <= LISTED * F.col("n")
         crowded.append(small.where(~sparse))
         left, right = (small.where(sparse).select("node", F.col("id").alias(i), F.col("class").alias(c)) for i, c in ("ax", "by"))
@@ -316,9 +349,8 @@ def near_duplicates(
         large = sized.where("not few")
         if large.isEmpty():
             break
-        nodes_of = labelled.join(large, "node").groupBy("id").agg(F.collect_list("node").alias("nodes"))
-        rows = nodes_of.join(sets.select("id", "sketch"), "id")
-        open_ = grown(rows, similarity, STEP, further_subtrees(similarity)).distinct()
+        nodes_of = rows.join(large, "node").groupBy("id").agg(F.collect_list("node").alias("nodes"))
+        open_ = grown(nodes_of.join(sets.select("id", "sketch"), "id"), similarity, STEP, further_subtrees(similarity)).distinct()
     pairs = likely(reduce(DataFrame.unionByName, listed).distinct(), sets, similarity)
     more = confirmed(pairs, docs, size, similarity).unionByName(
         compared(reduce(DataFrame.unionByName, crowded), docs, size, similarity)

@@ -56,13 +56,15 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(tokens: np.ndarray, sizes: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows that share an anchor: first start, last start and hash of the anchor's gram.
+    """Runs of windows that share an anchor: first start, last start, hash of the anchor's gram, and whether it repeats.
 
-    ``tokens`` holds several documents of ``sizes`` tokens one after another; no window spans two of them.
+    ``tokens`` holds several documents of ``sizes`` tokens one after another; no window spans two of them.  In a
+    stretch of one repeated token every window has an anchor of its own, all with the same gram: such neighbours are one run.
     """
     n = len(tokens) - length + 1
+    nothing = np.empty(0, np.int64)
     if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return nothing, nothing, nothing.view(np.uint64), nothing.astype(bool)
     grams = rolling(tokens, gram)
     packed = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     anchors = (sliding_minimum(packed, length - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -70,10 +72,14 @@ def anchored_runs(tokens: np.ndarray, sizes: np.ndarray, length: int, gram: int)
     starts = np.flatnonzero(doc[:n] == doc[length - 1 :])
     anchors = anchors[starts]
     if not len(starts):
-        return starts, starts, np.empty(0, np.uint64)
+        return nothing, nothing, nothing.view(np.uint64), nothing.astype(bool)
     turn = np.flatnonzero(np.diff(anchors))
     first, last = np.r_[0, turn + 1], np.r_[turn, len(starts) - 1]
-    return starts[first], starts[last], grams[anchors[first]]
+    key = grams[anchors[first]]
+    new = np.r_[True, (np.diff(key) != 0) | (starts[first[1:]] != starts[last[:-1]] + 1)]
+    begin = np.flatnonzero(new)
+    joined = np.diff(np.r_[begin, len(new)])
+    return starts[first[begin]], starts[last[begin + joined - 1]], key[begin], joined > 1
 
 
 def in_chunks(ids: list, texts: list[bytes]) -> Iterator[tuple[list, list[bytes]]]:
@@ -160,7 +166,7 @@ def repeated_runs(docs: DataFrame, tokens: Callable[[list[bytes]], tuple[np.ndar
         def entries():
             for ids, texts in documents(batches):
                 values, sizes = tokens(texts)
-                first, last, key = anchored_runs(values, sizes, length, gram)
+                first, last, key, often = anchored_runs(values, sizes, length, gram)
                 ends = np.cumsum(sizes)
                 at = np.searchsorted(ends, first, side="right")
                 begin = (ends - sizes)[at]
@@ -168,20 +174,21 @@ def repeated_runs(docs: DataFrame, tokens: Callable[[list[bytes]], tuple[np.ndar
                     "gram": key.view(np.int64),
                     "doc": np.array(ids, np.int64)[at],
                     "first": (first - begin).astype(np.int32),
-                    "more": (last - first).astype(np.int16),
+                    "more": (last - first).astype(np.int32),
+                    "often": often,
                 }
 
         yield from flushed(entries())
 
     def repeated(batches):
-        gram_, doc, first, more = gathered(batches, ["gram", "doc", "first", "more"])
+        gram_, doc, first, more, often = gathered(batches, ["gram", "doc", "first", "more", "often"])
         order = np.argsort(gram_)
         same = np.diff(gram_[order]) == 0
-        again = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
-        last = first[again] + more[again].astype(np.int32)
+        again = order[np.r_[same, False] | np.r_[False, same] | often[order].astype(bool)] if len(order) else order
+        last = first[again] + more[again]
         yield from flushed([spots(parts, doc[again], {"first": first[again], "last": last, "gram": gram_[again]})])
 
-    sent = docs.mapInArrow(anchors, "part int, gram array<long>, doc array<long>, first array<int>, more array<short>")
+    sent = docs.mapInArrow(anchors, "part int, gram array<long>, doc array<long>, first array<int>, more array<int>, often array<boolean>")
     found = sent.repartitionById(parts, F.col("part")).mapInArrow(
         repeated, "part int, doc array<long>, first array<int>, last array<int>, gram array<long>"
     )

@@ -18,7 +18,7 @@ from holdings_engine.llm.passages import (
     spots,
     spread,
 )
-from holdings_engine.llm.tables import shuffle_partitions, texts
+from holdings_engine.llm.tables import shuffle_partitions, stored, texts
 
 # A 64-bit token for every byte value.
 BYTE_TOKENS = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -49,10 +49,19 @@ def equal_suffixes(letters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
+def later_copies(docs: DataFrame, length: int) -> DataFrame:
+    """Documents whose whole text, of ``length`` bytes at least, is also that of one with a smaller id: ``doc_id, n_bytes``."""
+    known = docs.where("doc_id is not null").select("doc_id", F.octet_length("text").alias("n_bytes"), F.unhex(F.md5("text")).alias("hash"))
+    known = stored(known.where(F.col("n_bytes") >= length))
+    firsts = known.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return stored(known.join(firsts, "hash").where("doc_id > first").select("doc_id", "n_bytes"))
+
+
 def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """Strings of ``length`` UTF-8 bytes that also start earlier: ``doc_id`` and lists ``first, last`` of their starts.
 
-    Earlier means in a document with a smaller id, or further ahead in the same one.  Only stretches
+    Earlier means in a document with a smaller id, or further ahead in the same one.  In a whole copy of an earlier
+    document every string starts earlier, so only the first of equal documents is sorted.  Only stretches
     whose anchor repeats take part (see ``passages``).  Spark samples splitters and range-partitions them
     by their leading token, the anchor, and then by document, so that a string which very many
     documents share is spread over several buckets.  Each bucket sorts its suffixes, in slices of limited
@@ -62,7 +71,8 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = texts(docs, doc_id, text)
     parts = shuffle_partitions(docs.sparkSession)
     gram, half = max(1, length * 9 // 25), (length + 1) // 2
-    runs = repeated_runs(docs, byte_tokens, length, gram)
+    copies = later_copies(docs, length)
+    runs = repeated_runs(docs, byte_tokens, length, gram).join(copies, "doc_id", "left_anti")
 
     def stretches(batches):
         for batch in batches:
@@ -147,7 +157,8 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = sorted_.repartitionById(parts, F.col("part")).mapInArrow(
         boundaries, "part int, doc array<long>, first array<int>, last array<int>"
     )
-    return by_document(found, "first", "last")
+    whole = copies.select("doc_id", F.array(F.lit(0)).alias("first"), F.array((F.col("n_bytes") - length).cast("int")).alias("last"))
+    return by_document(found, "first", "last").unionByName(whole)
 
 
 def without_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
