@@ -41,7 +41,7 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     letter = points > 0
     begin = np.flatnonzero(letter[1:] & ~letter[:-1])  # the mark before the word
     end = np.flatnonzero(letter[:-1] & ~letter[1:]) + 1  # the mark after it
-    slots = np.zeros((len(points), LONGEST + 1), np.int64)
+    slots = np.zeros((len(points), LONGEST + 1), np.int32)
     value, inner = np.zeros(len(points), np.uint64), np.ones(len(points), bool)
     for n in range(1, LONGEST + 1):
         size = len(points) - n + 1
@@ -140,6 +140,16 @@ def forward_backward(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return back / back.sum(2, keepdims=True)
 
 
+def sample_features(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """``features`` of many texts, made a few at a time, as making them takes several times their own size."""
+    found, characters, done = [], 0, 0
+    for k in range(0, len(texts), 50):
+        slots, begin, end, owner = features(texts[k : k + 50])
+        found.append((slots, begin + characters, end + characters, owner + done))
+        characters, done = characters + len(slots), done + len(texts[k : k + 50])
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def fit(samples: list[tuple[str, str]], passes: int = 6, chain: int = 48, piece: int = 12, seed: int = 7) -> Model:
     """Maximum-likelihood weights from (text, label) samples, by AdaGrad.
 
@@ -152,7 +162,7 @@ def fit(samples: list[tuple[str, str]], passes: int = 6, chain: int = 48, piece:
     weights, moves = np.zeros((SLOTS, len(labels)), np.float32), np.zeros((len(labels), len(labels)))
     if not labels:
         return Model(labels, weights, moves)
-    slots, begin, end, owner = features([t for t, _ in samples])
+    slots, begin, end, owner = sample_features([t for t, _ in samples])
     truth = np.array([labels.index(label) for _, label in samples])[owner]
     rng = np.random.default_rng(seed)
     whole = np.flatnonzero(owner[: len(owner) - piece + 1] == owner[piece - 1 :])[::piece] if len(owner) >= piece else []

@@ -28,6 +28,8 @@ LISTED, BLOCK = 2, 500
 NEAREST = 3
 # Times that a crowded group of near copies gets another leader, before its last members are compared in blocks.
 ROUNDS = 4
+# Ids that are sent to every task to pick their documents (8 MB); for more of them, texts are shuffled instead.
+SHORT_LIST = 1_000_000
 # Shingle sets that a task remembers while it confirms pairs.
 REMEMBERED = 4000
 
@@ -142,6 +144,12 @@ def likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(own, "a").join(other, "b").mapInArrow(close, "a long, b long, same double")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in the only column of ``ids``."""
+    listed = stored(ids.toDF("doc_id").distinct())
+    return docs.join(F.broadcast(listed) if listed.count() <= SHORT_LIST else listed, "doc_id", "left_semi")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets have at least the Jaccard similarity.  Only their texts are fetched."""
     percent = round(similarity * 100)
@@ -167,9 +175,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
     pairs = stored(pairs.select("a", "b"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # Rows that repeat an id count as one document.
-    found = stored(docs.join(wanted, "doc_id", "left_semi")).groupBy("doc_id").agg(F.min("text").alias("text"))
+    found = stored(with_ids(docs, pairs.select(F.explode(F.array("a", "b"))))).groupBy("doc_id").agg(F.min("text").alias("text"))
     text_a = found.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     text_b = found.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(text_a, "a").join(text_b, "b").mapInArrow(linked, "a long, b long")
@@ -247,8 +254,7 @@ def compared(members: DataFrame, docs: DataFrame, size: int, similarity: float)
     others = members.where(F.col("class") != F.col("largest")).select(
         "node", "id", F.lit(True).alias("other"), place(blocks["others"]).alias("x"), F.explode(F.sequence(F.lit(0), blocks["n"] - 1)).alias("y")
     )
-    wanted = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts_ = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
+    texts_ = with_ids(docs, members.select("id")).groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
     sets = texts_.mapInArrow(hashed, "id long, set binary")
     return every.unionByName(others).join(sets, "id").groupBy("node", "x", "y").applyInArrow(links, "a long, b long")
 
@@ -282,18 +288,21 @@ def gathered(members: DataFrame, links: DataFrame, sets: DataFrame, docs: DataFr
     Each round, one of those outside that class is compared with all members of other classes than its own.  As
     the nodes of all trees choose for themselves, a few rounds leave few members outside.
     """
-    classes = stored(connected_components(links))
+    classes, held = stored(connected_components(links)), None
     for _ in range(ROUNDS):
         rows = stored(labelled(members, classes))
         groups = summarised(rows).where((F.col("comparisons") > COMPARISONS * F.col("n")) & (10 * (F.col("n") - F.col("others")) >= F.col("n")))
         open_ = stored(rows.join(groups.select("node", "largest"), "node"))
         if open_.isEmpty():
             break
+        # Later rounds see members of the same groups only.
+        if held is None:
+            held = stored(with_ids(docs, open_.select("id")))
         leader = F.min_by(F.struct("id", "class"), F.xxhash64("node", "id")).alias("leader")
         leaders = open_.where(F.col("class") != F.col("largest")).groupBy("node").agg(leader)
         stars = open_.join(leaders, "node").where(F.col("class") != F.col("leader.class"))
         pairs = stars.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
-        links = stored(links.unionByName(confirmed(nearest(likely(pairs, sets, similarity)), docs, size, similarity)))
+        links = stored(links.unionByName(confirmed(nearest(likely(pairs, sets, similarity)), held, size, similarity)))
         classes = stored(connected_components(links))
     return links, classes
 
