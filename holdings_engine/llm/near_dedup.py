@@ -28,6 +28,8 @@ LISTED, BLOCK = 2, 500
 NEAREST = 3
 # Times that a crowded group of near copies gets another leader, before its last members are compared in blocks.
 ROUNDS = 4
+# Rows whose ids are sent to every task to pick their documents (some 16 MB); for more, texts are shuffled instead.
+SHORT_LIST = 500_000
 # Shingle sets that a task remembers while it confirms pairs.
 REMEMBERED = 4000
 
@@ -142,6 +144,16 @@ def likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(own, "a").join(other, "b").mapInArrow(close, "a long, b long, same double")
 
 
+def picked(docs: DataFrame, rows: DataFrame, *ids: str) -> DataFrame:
+    """``doc_id, text`` of the documents that the id columns of the stored ``rows`` name.
+
+    Rows that repeat an id count as one document.
+    """
+    wanted = rows.select(F.explode(F.array(*ids)).alias("doc_id")).distinct()
+    wanted = F.broadcast(wanted) if rows.count() <= SHORT_LIST else wanted
+    return docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets have at least the Jaccard similarity.  Only their texts are fetched."""
     percent = round(similarity * 100)
@@ -167,9 +179,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
     pairs = stored(pairs.select("a", "b"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Rows that repeat an id count as one document.
-    found = stored(docs.join(wanted, "doc_id", "left_semi")).groupBy("doc_id").agg(F.min("text").alias("text"))
+    found = picked(docs, pairs, "a", "b")
     text_a = found.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     text_b = found.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(text_a, "a").join(text_b, "b").mapInArrow(linked, "a long, b long")
@@ -247,9 +257,7 @@ def compared(members: DataFrame, docs: DataFrame, size: int, similarity: float)
     others = members.where(F.col("class") != F.col("largest")).select(
         "node", "id", F.lit(True).alias("other"), place(blocks["others"]).alias("x"), F.explode(F.sequence(F.lit(0), blocks["n"] - 1)).alias("y")
     )
-    wanted = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts_ = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
-    sets = texts_.mapInArrow(hashed, "id long, set binary")
+    sets = picked(docs, members, "id").withColumnRenamed("doc_id", "id").mapInArrow(hashed, "id long, set binary")
     return every.unionByName(others).join(sets, "id").groupBy("node", "x", "y").applyInArrow(links, "a long, b long")
 
 
