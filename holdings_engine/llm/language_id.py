@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,6 +22,8 @@ SLOTS = 1 << 18
 LONGEST = 4
 # Words in one chain; longer texts are several chains.
 CHAIN = 128
+# Characters whose features are made at a time, which takes about 100 bytes for each.
+CHARACTERS = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -57,6 +60,24 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return slots, begin, end, np.searchsorted(np.cumsum(lengths), begin, "right")
 
 
+def in_parts(texts: list[str], size: int = CHARACTERS) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """All texts, about ``size`` characters at a time, with the number of the text that each part is from.
+
+    A longer text is cut after the word in which it exceeds the size, so that every word stays whole.
+    """
+    numbers, parts, held = [], [], 0
+    for number, text in enumerate(texts):
+        for part in re.findall(rf"(?s).{{1,{size}}}[^\W\d_]*", text):
+            if held and held + len(part) > size:
+                yield np.array(numbers), parts
+                numbers, parts, held = [], [], 0
+            numbers.append(number)
+            parts.append(part)
+            held += len(part)
+    if parts:
+        yield np.array(numbers), parts
+
+
 def emissions(weights: np.ndarray, slots: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The score of every label for every word: the mean weight of its features, times ten."""
     if not len(begin):
@@ -115,11 +136,14 @@ class Model:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The label with the highest mean probability over the words of each text, and that mean."""
-        found, owner = self.probabilities(texts) if self.labels else ([], [])
-        if not len(owner):
+        if not self.labels:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
-        count = np.bincount(owner, minlength=len(texts))
-        sums = np.stack([np.bincount(owner, found[:, k], len(texts)) for k in range(len(self.labels))], 1)
+        count, sums = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.labels)))
+        for numbers, parts in in_parts(texts):
+            found, owner = self.probabilities(parts)
+            count += np.bincount(numbers[owner], minlength=len(texts))
+            for k in range(len(self.labels)):
+                sums[:, k] += np.bincount(numbers[owner], found[:, k], len(texts))
         best = sums.argmax(1)
         means = np.clip(sums[np.arange(len(texts)), best] / np.maximum(count, 1), 0, 1)
         return [self.labels[b] if n else UNKNOWN for b, n in zip(best, count)], means.tolist()
@@ -141,12 +165,12 @@ def forward_backward(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
 
 
 def sample_features(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """``features`` of many texts, made a few at a time, as making them takes several times their own size."""
-    found, characters, done = [], 0, 0
-    for k in range(0, len(texts), 50):
-        slots, begin, end, owner = features(texts[k : k + 50])
-        found.append((slots, begin + characters, end + characters, owner + done))
-        characters, done = characters + len(slots), done + len(texts[k : k + 50])
+    """``features`` of many texts, made part by part, as making them takes several times their own size."""
+    found, characters = [], 0
+    for numbers, parts in in_parts(texts):
+        slots, begin, end, owner = features(parts)
+        found.append((slots, begin + characters, end + characters, numbers[owner]))
+        characters += len(slots)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 

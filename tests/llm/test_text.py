@@ -209,3 +209,14 @@ def test_label_probabilities_equal_enumeration():
         expected /= expected.sum(1, keepdims=True)
         assert np.allclose(language_id.forward_backward(scores, moves)[:, chain], expected, atol=1e-5)
         assert np.allclose(language_id.marginals(scores, moves)[0][:, chain], expected, atol=1e-5)
+
+
+def test_long_texts_are_read_in_parts_with_whole_words():
+    texts = ["", "ab cd", "straße " * 50 + "x" * 70, "12 34", "é" * 30 + " end"]
+    found, words = [""] * len(texts), []
+    for numbers, parts in language_id.in_parts(texts, size=20):
+        for number, part in zip(numbers, parts):
+            found[number] += part
+            words += part.split()
+    assert found == texts
+    assert words == " ".join(texts).split()
