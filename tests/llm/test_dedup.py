@@ -186,3 +186,31 @@ def test_empty_tables(spark):
     assert suffix_array.without_repeated_bytes(none).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_dedup.similar_vectors(vectors).count() == 0
+
+
+def test_deep_nodes_are_the_shared_windows():
+    rng = np.random.default_rng(3)
+    words = np.r_[rng.integers(0, 3, 400), np.zeros(30, int)].astype(np.int32)
+    starts = np.arange(len(words) - 4)
+    order, new = substring_dedup.deep_nodes(words, starts, 5)
+    groups = {}
+    for k in starts.tolist():
+        groups.setdefault(tuple(words[k : k + 5].tolist()), []).append(k)
+    found = np.split(order, np.flatnonzero(new)[1:])
+    assert sorted(x.tolist() for x in found) == sorted(g for g in groups.values() if len(g) > 1)
+    assert len(substring_dedup.deep_nodes(words, starts[:0], 5)[0]) == 0
+
+
+@pytest.mark.parametrize("length", [1, 3, 20, 50])
+def test_repeated_words_of_any_length(spark, monkeypatch, length):
+    # Small forests and few runs at a time, so that groups are cut out and compared in several steps.
+    monkeypatch.setattr(substring_dedup, "FOREST", 1000)
+    monkeypatch.setattr(substring_dedup, "RUNS", 50)
+    rng = random.Random(length)
+    passage = " ".join(rng.choices("abcdefgh", k=60))
+    texts = [f"{i} {passage} {' '.join(rng.choices('abcdefgh', k=rng.randint(0, 80)))}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *texts[:5], "a " * 300, None, ""])), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in substring_dedup.without_repeats(docs, length=length).collect()}
+    for i, (words, gone) in repeated(docs, bytes.split, length).items():
+        assert (found[i].n_words, found[i].n_removed) == (len(words), gone.sum())
+        assert (found[i].kept_text or "").split() == [w.decode() for w, g in zip(words, gone) if not g]
