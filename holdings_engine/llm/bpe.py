@@ -21,8 +21,10 @@ from holdings_engine.llm.tables import texts
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 FILE = "word_bpe_49k.json"
-# Words a Python process remembers, and symbols whose trees are worked on together.
-REMEMBERED, TOGETHER = 400_000, 1 << 18
+# Bytes of words and ids that a Python process remembers, and what each word takes besides.
+REMEMBERED, OVERHEAD = 48 << 20, 150
+# Symbols whose trees are worked on together.
+TOGETHER = 1 << 18
 NONE = np.int64(1) << 62
 # Bytes from which a word is merged alone.
 LONG = 1 << 12
@@ -70,8 +72,8 @@ class Merger:
 
         Every word has a segment tree over its adjacent pairs.  A leaf holds the pair's rank and place, so the
         root is the leftmost pair of the lowest rank.  A merge changes three leaves and their paths to the root.
-        Words with trees of one size are worked on together, until no root has a pair left.  Long words have no
-        tree if ranks only rise: all their pairs of the lowest rank are then merged at once.
+        Words with trees of one size are worked on together, until no root has a pair left.  A long word is
+        merged alone.  If ranks only rise, all its pairs with the rank at the root are found in the tree and merged at once.
         """
         out: list[np.ndarray] = [np.empty(0, np.int32)] * len(words)
         by_size: dict[int, list[int]] = {}
@@ -89,23 +91,40 @@ class Merger:
         return out
 
     def _merge_long(self, word: bytes) -> np.ndarray:
-        symbol = np.r_[self.first[np.frombuffer(word, np.uint8)], -1]
-        symbol[-2] = self.last[word[-1]]
-        rank = np.r_[self.ranks(symbol[:-1], symbol[1:]), NONE]
-        while (lowest := rank.min()) < NONE:
-            left = np.flatnonzero(rank == lowest)
+        levels = (len(word) - 1).bit_length()
+        size = 1 << levels
+        symbol = np.full(size + 1, -1, np.int64)
+        symbol[: len(word)] = self.first[np.frombuffer(word, np.uint8)]
+        symbol[len(word) - 1] = self.last[word[-1]]
+        after, ahead = np.minimum(np.arange(1, size + 2), size), np.arange(-1, size)
+        tree = np.full(2 * size, NONE)
+        tree[size:] = self.ranks(symbol[:-1], symbol[1:])
+        for k in range(levels - 1, -1, -1):
+            low = 1 << k
+            tree[low : 2 * low] = np.minimum(tree[2 * low : 4 * low : 2], tree[2 * low + 1 : 4 * low : 2])
+        while (lowest := tree[1]) < NONE:
+            node = np.ones(1, np.int64)
+            for _ in range(levels):
+                node = (2 * node[:, None] + np.arange(2)).ravel()
+                node = node[tree[node] == lowest]
+            left = node - size
             # In a run of one symbol pairs overlap, and every other one is merged.
-            new = np.r_[True, np.diff(left) != 1]
-            turn = np.arange(len(left))
-            left = left[(turn - np.flatnonzero(new)[np.cumsum(new) - 1]) % 2 == 0]
-            symbol[left] = self.result[lowest]
-            kept = np.ones(len(symbol), bool)
-            kept[left + 1] = False
-            symbol, rank = symbol[kept], rank[kept]
-            left -= np.arange(len(left))
-            for at in (left, np.maximum(left - 1, 0)):
-                rank[at] = self.ranks(symbol[at], symbol[at + 1])
-        return symbol[:-1].astype(np.int32)
+            new = np.flatnonzero(np.r_[True, after[left[:-1]] != left[1:]])
+            turn = np.arange(len(left)) - np.repeat(new, np.diff(np.r_[new, len(left)]))
+            left = left[turn % 2 == 0]
+            gone = after[left]
+            symbol[left], symbol[gone] = self.result[lowest], -1
+            after[left] = after[gone]
+            ahead[after[left]] = left
+            earlier = ahead[left]
+            place = np.unique(np.concatenate([left, gone, earlier[earlier >= 0]]))
+            node = place + size
+            tree[node] = self.ranks(symbol[place], symbol[after[place]])
+            for _ in range(levels):
+                node = node >> 1
+                node = node[np.r_[True, node[1:] != node[:-1]]]
+                tree[node] = np.minimum(tree[2 * node], tree[2 * node + 1])
+        return symbol[symbol >= 0].astype(np.int32)
 
     def _merge_equal(self, words: list[bytes], levels: int) -> list[np.ndarray]:
         size, n = 1 << levels, len(words)
@@ -182,19 +201,20 @@ def encoded(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder:
     def encode(batches):
         model, known = merger(path), {}
         known.update({i: np.array([i], np.int32).tobytes() for i in model.special.values()})
-        fixed = dict(known)
+        fixed, held = dict(known), 0
         for batch in batches:
             for k in range(0, batch.num_rows, 200):
                 part = batch.slice(k, 200)
                 words = [split_words(t or "", model.special) for t in part.column("text").to_pylist()]
                 new = list({w for doc in words for w in doc if w not in known})
                 known.update(zip(new, (ids.tobytes() for ids in model.merged([w.encode() for w in new]))))
+                held += sum(len(w) + len(known[w]) + OVERHEAD for w in new)
                 ids = [b"".join([known[w] for w in doc]) for doc in words]
                 offsets = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32) // 4)
                 lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": lists})
-                if len(known) > REMEMBERED:
-                    known = dict(fixed)
+                if held > REMEMBERED:
+                    known, held = dict(fixed), 0
 
     return texts(docs, doc_id, text).mapInArrow(encode, "doc_id long, ids array<int>")
 

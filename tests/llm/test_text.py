@@ -220,3 +220,12 @@ def test_long_texts_are_read_in_parts_with_whole_words():
             words += part.split()
     assert found == texts
     assert words == " ".join(texts).split()
+
+
+@pytest.mark.parametrize("letters", ["a", "ab", "acgt", "etaoinshrdlu", "的一是不了人"])
+def test_very_long_words_merge_like_the_library(letters):
+    word = "".join(random.Random(2).choices(letters, k=bpe.LONG + 1))
+    expected = library(bpe.FILE)
+    expected.no_truncation()
+    found = bpe.Merger(os.path.join(os.environ["TOKENIZER_DIR"], bpe.FILE)).merged([word.encode()])[0]
+    assert found.tolist() == expected.encode(word, add_special_tokens=False).ids
