@@ -12,6 +12,8 @@ from holdings_engine.llm.tables import shuffle_partitions, stored
 
 # Members of one cap that a task compares with as many others at a time.
 BLOCK = 2048
+# Coordinates that a block of the code has at least; random directions in fewer are too alike to tell vectors apart.
+WIDTH = 16
 
 
 def codes(dimensions: int, blocks: int, words: int, seed: int = 11) -> list[np.ndarray]:
@@ -37,6 +39,11 @@ def passed_filters(vectors: np.ndarray, blocks: int, words: int, margin: float)
     return row, filter_
 
 
+def typical_difference(dimensions: int, cosine: float) -> float:
+    """What two unit vectors with this cosine differ by in a random direction: their distance, spread over all dimensions."""
+    return ((2 - 2 * cosine) / dimensions) ** 0.5
+
+
 def similar_vectors(
     vectors: DataFrame,
     vec_id: str = "vec_id",
@@ -45,7 +52,7 @@ def similar_vectors(
     cosine: float = 0.98,
     blocks: int = 4,
     words: int = 32,
-    margin: float = 0.2,
+    margin: float = 1.6,
 ) -> DataFrame:
     """Groups of vectors of one label linked by a cosine of at least ``cosine``.
 
@@ -54,8 +61,8 @@ def similar_vectors(
     those without a label or id, or of another length.  Rows that repeat an id count as copies of each other.
 
     Equal vectors are collapsed first and count as links of each other.  The rest goes to all filters
-    within ``margin`` times the largest possible distance of a linked pair, ``sqrt(2 - 2 * cosine)``, of its best
-    one; linked vectors nearly always share one.  Filters that hold one vector are dropped.  A large one is
+    within a slack of its best one, which is ``margin`` times what the vectors of a linked pair typically differ by in
+    one direction.  Linked vectors nearly always share a filter, and a vector has about 30 of them at most, whatever its length.  Filters that hold one vector are dropped.  A large one is
     split into blocks, and every two blocks are compared by one task.  A pair counts where it first meets.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"), F.col(label).alias("label"))
@@ -64,8 +71,6 @@ def similar_vectors(
     distinct = stored(
         rows.where("v is not null").groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    slack = margin * (2 - 2 * cosine) ** 0.5
-
     def caps(batches):
         for batch in batches:
             ids, lists = batch.column("id").to_numpy(), batch.column("v")
@@ -73,7 +78,7 @@ def similar_vectors(
             for size in np.unique(sizes).tolist():
                 own = np.flatnonzero(sizes == size)
                 unit = units(lists.take(pa.array(own)))
-                row, filter_ = passed_filters(unit, min(blocks, size), words, slack)
+                row, filter_ = passed_filters(unit, min(blocks, max(1, size // WIDTH)), words, margin * typical_difference(size, cosine))
                 yield pa.RecordBatch.from_pydict(
                     {"id": ids[own[row]], "label": batch.column("label").take(pa.array(own[row])), "size": np.full(len(row), size, np.int32), "filter": filter_}
                 )

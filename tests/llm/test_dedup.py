@@ -178,6 +178,20 @@ def test_vectors_match_all_pairs(spark):
         assert (r.n_links, r.component_id) == (sum(r.vec_id in x for x in links), expected[r.vec_id])
 
 
+@pytest.mark.parametrize("dimensions, blocks", [(2, 1), (16, 1), (48, 3), (64, 4), (256, 4), (768, 4)])
+def test_linked_vectors_share_one_of_few_filters(dimensions, blocks):
+    # Made-up pairs of vectors exactly at the threshold.
+    rng = np.random.default_rng(dimensions)
+    a, b = rng.standard_normal((2, 2000, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.98 * a + (1 - 0.98**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    slack = 1.6 * embedding_dedup.typical_difference(dimensions, 0.98)
+    first, second = (set(zip(*(x.tolist() for x in embedding_dedup.passed_filters(v, blocks, 32, slack)))) for v in (a, b))
+    assert len({row for row, _ in first & second}) >= 0.99 * len(a)
+    assert len(first) <= 50 * len(a)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.duplicate_groups(none).count() == 0
