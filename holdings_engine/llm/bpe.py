@@ -22,7 +22,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 FILE = "word_bpe_49k.json"
 # Bytes of words and ids that a Python process remembers, and what each word takes besides.
-REMEMBERED, OVERHEAD = 48 << 20, 150
+REMEMBERED, OVERHEAD = 48 << 20, 200
 # Symbols whose trees are worked on together.
 TOGETHER = 1 << 18
 NONE = np.int64(1) << 62
@@ -228,11 +228,16 @@ def decoded(ids: DataFrame, folder: str | None = None) -> DataFrame:
     path = os.path.join(folder or tokenizer.default_folder(), FILE)
 
     def decode(batches):
-        tokens = merger(path).tokens
+        known = merger(path).tokens
+        tokens = pa.array([known.get(i) for i in range(max(known) + 1)], pa.string())
         for batch in batches:
-            text = [None if x is None else " ".join([tokens[i] for i in x]) for x in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "decoded": pa.array(text, pa.string())}
-            )
+            for k in range(0, batch.num_rows, 1000):
+                part = batch.slice(k, 1000)
+                lists = part.column("ids")
+                sizes = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy()
+                offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+                words = pa.ListArray.from_arrays(offsets, tokens.take(lists.flatten()), mask=lists.is_null())
+                text = pa.compute.binary_join(words, " ")
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": lists, "decoded": text})
 
     return ids.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")

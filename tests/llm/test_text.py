@@ -229,3 +229,10 @@ def test_very_long_words_merge_like_the_library(letters):
     expected.no_truncation()
     found = bpe.Merger(os.path.join(os.environ["TOKENIZER_DIR"], bpe.FILE)).merged([word.encode()])[0]
     assert found.tolist() == expected.encode(word, add_special_tokens=False).ids
+
+
+def test_null_and_empty_id_lists_are_decoded(spark):
+    ids = spark.createDataFrame([(1, None), (2, []), (3, [320, 321]), (4, None), (5, [320])], "doc_id long, ids array<int>").coalesce(1)
+    expected = library(bpe.FILE)
+    found = {r.doc_id: r.decoded for r in bpe.decoded(ids).collect()}
+    assert found == {1: None, 2: "", 3: expected.decode([320, 321]), 4: None, 5: expected.decode([320])}
