@@ -86,6 +86,16 @@ def test_quality_of_odd_texts_and_labels(spark):
     assert quality_ranking.scored(docs.where("false"), ranking).collect() == []
 
 
+def test_every_labelled_document_teaches(spark):
+    # Made-up texts: of thousands, only the last hundred in order of a hash of the ids have doubled percent signs.
+    docs = spark.range(3200).select(F.col("id").alias("doc_id"), (F.col("id") >= 20).cast("int").alias("quality"))
+    last = [r.doc_id for r in docs.where("quality = 1").orderBy(F.xxhash64("doc_id").desc()).take(100)]
+    text = F.when(F.col("doc_id").isin(last), "plain %% words").when(F.col("quality") == 1, "plain words").otherwise("LOUD! WORDS!")
+    docs = docs.withColumn("text", text)
+    seen = quality_ranking.kind("%") * (quality_ranking.KINDS + 1)
+    assert quality_ranking.learned(docs, docs.select("doc_id", "quality")).weights[seen] > 0
+
+
 def test_long_texts_are_read_to_their_end():
     clean = "plain words " * 60_000
     assert not np.allclose(quality_ranking.features(clean + "LOUD!! " * 500), quality_ranking.features(clean), atol=0.05)
