@@ -137,6 +137,14 @@ def repeated(docs, tokens, length):
     return out
 
 
+def test_copies_are_linked_however_few_leaders_come_first(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NEAREST", 0)
+    words = [f"word{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:98])), (3, " ".join(words[2:])), (4, "another text"), (5, " ".join(map(str, range(90)))), (6, " ".join(map(str, range(88))))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5}
+
+
 def test_repeated_words_match_brute_force(docs):
     found = {r.doc_id: r for r in substring_dedup.without_repeats(docs, length=20).collect()}
     for i, (words, gone) in repeated(docs, bytes.split, 20).items():
