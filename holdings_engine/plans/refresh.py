@@ -1,15 +1,15 @@
 """The published portfolio: enriched holdings, summaries and panels that readers always see of one run.
 
-The enriched table is stored in buckets of headquarters places.  When places were added to the
-geocode cache, only the buckets that hold holdings of these places are written anew; the next version lists
-them beside the untouched ones.
+The enriched table is stored in buckets of headquarters places, located ones apart from others.  When places were
+added to the geocode cache, only the buckets that hold holdings of these places are written anew; the next version
+lists them beside the untouched ones.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdings_engine import KEYS
@@ -21,12 +21,17 @@ from holdings_engine.sources import versions
 from holdings_engine.sources.location_cache import as_cache_rows
 
 RAW, ENRICHED, LOCATIONS = "raw", "enriched", "locations"
-# Parts of the enriched table that are rewritten on their own.
+# Parts of the enriched table that are rewritten on their own, for located and for other holdings.
 BUCKETS = 64
 
 
-def bucket():
-    return F.pmod(F.hash(*KEYS), F.lit(BUCKETS))
+def bucket(located: bool | Column | None = None) -> Column:
+    """The bucket of a place's holdings, with or without a cached location; without ``located``, the one for both.
+
+    Tables that were published before the two were parted have the buckets for both.
+    """
+    place = F.pmod(F.hash(*KEYS), F.lit(BUCKETS))
+    return place if located is None else place + F.when(F.lit(located), BUCKETS).otherwise(2 * BUCKETS)
 
 
 def store_buckets(enriched: DataFrame, root: str) -> list[str]:
@@ -34,9 +39,9 @@ def store_buckets(enriched: DataFrame, root: str) -> list[str]:
 
     The rebalance hint lets Spark split the bucket of a city that holds a large share of all rows over several tasks.
     """
-    placed = enriched.withColumn("bucket", bucket()).hint("rebalance", "bucket")
+    placed = enriched.withColumn("bucket", bucket(F.col("full_location").isNotNull())).hint("rebalance", "bucket")
     part = versions.new_part(ENRICHED)
-    placed.write.partitionBy("bucket").parquet(f"{root}/{part}")
+    placed.write.partitionBy("bucket").parquet(f"{root}/{part}", compression=versions.COMPRESSION)
     stored = versions.partitions(enriched.sparkSession, root, part)
     return stored or [versions.store(enriched.limit(0), root, ENRICHED)]
 
@@ -77,6 +82,13 @@ def publish_portfolio(spark: SparkSession, holdings: DataFrame, cache: DataFrame
     versions.update(spark, root, lambda _: tables)
 
 
+def touched_buckets(places: DataFrame, before: DataFrame) -> set[int]:
+    """The buckets with holdings of these places; only places in the earlier cache have located ones."""
+    known = before.select(*KEYS).intersect(places)
+    found = places.select(bucket()).union(places.select(bucket(False))).union(known.select(bucket(True)))
+    return {r[0] for r in found.distinct().collect()}
+
+
 def changed_places(before: DataFrame, after: DataFrame) -> DataFrame:
     """Places whose cache rows are not the same, as ``City, State, Country``."""
     changed = after.exceptAll(before).unionByName(before.exceptAll(after))
@@ -95,8 +107,9 @@ def refresh_portfolio(spark: SparkSession, cache: DataFrame, root: str) -> int:
 
     def change(tables: versions.Tables) -> versions.Tables | None:
         cached = as_cache_rows(cache)
-        places = changed_places(versions.load(spark, root, tables[LOCATIONS]), cached).checkpoint()
-        touched = {r[0] for r in places.select(bucket()).distinct().collect()}
+        before = versions.load(spark, root, tables[LOCATIONS])
+        places = changed_places(before, cached).checkpoint()
+        touched = touched_buckets(places, before)
         if not touched:
             return None
         old = [p for p in tables[ENRICHED] if bucket_of(p) in touched]

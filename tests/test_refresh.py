@@ -58,6 +58,22 @@ def test_refresh_equals_a_full_run(spark, scratch, scale, monkeypatch):
     assert kept, "buckets without changed places are not written again"
 
 
+def test_added_places_leave_located_holdings_as_stored(spark, scratch):
+    folder = tables_dir("sf0.01")
+    holdings, after = read_holdings(spark, folder), read_locations(spark, folder)
+    refresh.publish_portfolio(spark, holdings, after.where("hash(City) % 5 <> 0"), scratch)
+    first = versions.newest(spark, scratch)[1]["enriched"]
+    located = {p for p in first if refresh.BUCKETS <= refresh.bucket_of(p) < 2 * refresh.BUCKETS}
+    refresh.refresh_portfolio(spark, after, scratch)
+    assert located and located <= set(versions.newest(spark, scratch)[1]["enriched"])
+    assert same(versions.snapshot(spark, scratch)["enriched"], enrich_holdings(holdings, after))
+
+
+def test_exports_are_stored_compactly(spark, scratch):
+    part = versions.store(spark.range(3), scratch, "t")
+    assert all(".zstd." in f for f in versions.load(spark, scratch, [part]).inputFiles())
+
+
 def test_refresh_without_holdings(spark, scratch):
     folder = tables_dir("sf0.001")
     holdings, locations = read_holdings(spark, folder).where("false"), read_locations(spark, folder)
