@@ -22,6 +22,7 @@ from holdings_engine.schemas import COUNTRY_SUMMARY_SCHEMA, SECTOR_SUMMARY_SCHEM
 from holdings_engine.session import work_dir
 from holdings_engine.sources.csv_files import MISSING_TOKENS, PLACE, read_csv_text, read_csv_with_schema, write_csv
 from holdings_engine.sources.tables import HOLDINGS, LOCATIONS, read_holdings, read_locations, table_path
+from holdings_engine.sources.versions import COMPRESSION
 
 ENRICHED, SECTOR_SUMMARY, COUNTRY_SUMMARY = "enriched", "sector_summary", "country_summary"
 
@@ -49,7 +50,7 @@ def ingest_holdings_export(spark: SparkSession, export_path: str, snapshot_path:
         texts = [F.col(f"`{c}`").alias("row_id_text" if c == "row_id" else c) for c in columns]
         order = [ascending(c) for c in PLACE]
         rows = with_position(rows.select(*texts, *PLACE), order, "row_id").drop(*PLACE)
-    rows.write.mode("overwrite").parquet(snapshot_path)
+    rows.write.mode("overwrite").parquet(snapshot_path, compression=COMPRESSION)
     return spark.read.parquet(snapshot_path)
 
 
