@@ -61,6 +61,27 @@ def test_components_of_chains_and_random_links(spark):
     assert {r.id: r.component_id for r in found.collect()} == components(ids, [x for x in links if x[0] != x[1]])
 
 
+def test_components_of_few_links_take_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    sc, group = spark.sparkContext, "components of few links"
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        sc.setJobGroup(group, group)
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long"))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.component_id for r in found.collect()} == {0}
+    status = sc.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info)
+    # A few steps deal the links to 60 tasks; the many passes over them don't.
+    assert 0 < tasks < 20 * 60
+
+
 @pytest.mark.parametrize("fingerprint", [F.md5, lambda body: F.lit("00")])
 def test_exact_groups_hold_even_if_all_hashes_collide(docs, fingerprint):
     found = {r.doc_id: r for r in exact_dedup.duplicate_groups(docs, fingerprint=fingerprint).collect()}
