@@ -144,6 +144,29 @@ def test_pairs_at_the_threshold_meet_in_the_deepest_nodes(spark, similarity):
     assert met >= 0.998 * len(left)
 
 
+@pytest.mark.parametrize("comparisons", [near_dedup.COMPARISONS, 2])
+def test_crowds_of_near_copies_match_all_pairs(spark, monkeypatch, comparisons):
+    # Made-up versions of one text, each with 2 to 9 of its 120 words changed.
+    monkeypatch.setattr(near_dedup, "COMPARISONS", comparisons)
+    rng, versions, grown = random.Random(8), [], []
+    for i in range(200):
+        words = [f"w{k}" for k in range(120)]
+        for k in rng.sample(range(120), rng.randint(2, 9)):
+            words[k] = f"new{i}"
+        versions.append(words)
+    branch = near_dedup.grown
+    monkeypatch.setattr(near_dedup, "grown", lambda *args: grown.append(args) or branch(*args))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(versions)], "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, size=3, similarity=0.85).collect()
+    sets = [{tuple(w[k : k + 3]) for k in range(118)} for w in versions]
+    links = [(a, b) for a in range(200) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    expected = components(range(200), links)
+    assert 1 < len(set(expected.values())) < 200
+    assert {r.doc_id: r.component_id for r in found} == expected
+    # Branching can't part near copies, so a crowd is compared at once, unless it is too large for that.
+    assert (len(grown) == 1) == (comparisons > 2)
+
+
 def repeated(docs, tokens, length):
     """Which tokens an earlier window of the same content covers."""
     seen, out = set(), {}
