@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from holdings_engine.llm import components as components_module
 from holdings_engine.llm import embedding_dedup, exact_dedup, near_dedup, substring_dedup, suffix_array
 from holdings_engine.llm.components import connected_components
 from holdings_engine.llm.queries import exact_duplicates
@@ -61,6 +62,15 @@ def test_components_of_chains_and_random_links(spark):
     assert {r.id: r.component_id for r in found.collect()} == components(ids, [x for x in links if x[0] != x[1]])
 
 
+def test_components_stop_when_every_id_points_at_its_root(spark, monkeypatch):
+    tables, store = [], components_module.stored
+    monkeypatch.setattr(components_module, "stored", lambda df: tables.append(df) or store(df))
+    found = connected_components(spark.createDataFrame([(0, 1), (1, 2), (5, 6)], "a long, b long"))
+    assert {r.id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 0, 5: 5, 6: 5}
+    # The links and the result of one pass.
+    assert len(tables) == 2
+
+
 def test_components_of_few_links_take_few_tasks(spark):
     settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {k: spark.conf.get(k) for k in settings}
